@@ -41,3 +41,13 @@ def format_p_value(p: float | None, threshold: float = 0.001) -> str | None:
     if p < threshold:
         return f"< {threshold:g}"
     return f"{p:.6g}"
+
+
+@F.pandas_udf(T.StringType())
+def _p_text(p: pd.Series) -> pd.Series:
+    return p.map(lambda v: format_p_value(None if pd.isna(v) else float(v)))
+
+
+def p_value_text(p: Column) -> Column:
+    """Column form of :func:`format_p_value`."""
+    return _p_text(p)

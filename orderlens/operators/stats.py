@@ -115,12 +115,11 @@ class GlmFit:
     def coefficient(self, term: str) -> tuple[float, float, float]:
         """(estimate, standard error, Wald p-value) of a reported term."""
         i = REPORTED_TERMS.index(term)
-        summary = self.model.summary
-        return (
-            float(self.model.coefficients[i]),
-            float(summary.coefficientStandardErrors[i]),
-            float(summary.pValues[i]),
-        )
+        estimate = float(self.model.coefficients[i])
+        se = float(self.model.summary.coefficientStandardErrors[i])
+        # Two-sided normal tail from erfc keeps tiny p-values that 1 - cdf rounds to 0.
+        p = math.erfc(abs(estimate / se) / math.sqrt(2.0)) if se > 0 else float("nan")
+        return estimate, se, p
 
 
 def _feature_pipeline() -> Pipeline:
