@@ -34,7 +34,10 @@ from orderlens.plans.catalog import model_layer
 from orderlens.session import new_run_dir
 from orderlens.sources import raw as raw_sources
 
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Timestamps are written with microseconds so the files read back exactly;
+# the reading pattern also accepts values without a fraction.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+CSV_TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 class ValidationError(AssertionError):
@@ -119,7 +122,7 @@ def _write_csv(df: DataFrame, path: str) -> DataFrame:
     return (
         spark.read.schema(df.schema)
         .option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", CSV_TIMESTAMP_READ_FORMAT)
         .csv(path)
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.flags import KNOWN_STATUSES
 from orderlens.session import new_run_dir
@@ -20,6 +21,10 @@ from orderlens.streaming.common import StreamRun, latest_by_key, read_batches, r
 SEQ = "ingest_seq"
 
 
+def _with_fields(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(name, dtype) for name, dtype in fields])
+
+
 def rejection_reason(orders: DataFrame) -> Column:
     """Why a raw order row is invalid, or NULL for a valid row (first failing rule)."""
     purchase = F.col("order_purchase_timestamp")
@@ -55,9 +60,10 @@ def start_order_ingest(spark: SparkSession, source: str, work: str, max_files_pe
 def ingested_orders(spark: SparkSession, work: str) -> DataFrame:
     """Latest row per order id over good and quarantined rows, with the quarantine flag."""
     run = StreamRun(work)
-    seq = SHOP_ORDERS.add(SEQ, "long")
+    seq = _with_fields(SHOP_ORDERS, (SEQ, T.LongType()))
     good = read_batches(spark, run.sink("orders"), seq).withColumn("quarantined", F.lit(False))
-    bad = read_batches(spark, run.sink("quarantine"), seq.add("reason", "string")).drop("reason").withColumn(
+    bad = read_batches(spark, run.sink("quarantine"), _with_fields(seq, ("reason", T.StringType()))).drop(
+        "reason").withColumn(
         "quarantined", F.lit(True))
     both = good.unionByName(bad)
     latest = latest_by_key(both, ["order_id"], [F.col("batch_id").desc(), F.col(SEQ).desc()])
@@ -65,7 +71,8 @@ def ingested_orders(spark: SparkSession, work: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, work: str) -> DataFrame:
-    return read_batches(spark, StreamRun(work).sink("quarantine"), SHOP_ORDERS.add(SEQ, "long").add("reason", "string"))
+    schema = _with_fields(SHOP_ORDERS, (SEQ, T.LongType()), ("reason", T.StringType()))
+    return read_batches(spark, StreamRun(work).sink("quarantine"), schema)
 
 
 def streaming_order_ingest(spark: SparkSession, root: str) -> DataFrame:
