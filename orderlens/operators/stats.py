@@ -111,6 +111,7 @@ class GlmFit:
     model: object
     rows: int
     spark: SparkSession
+    prepared: DataFrame
 
     def coefficient(self, term: str) -> tuple[float, float, float]:
         """(estimate, standard error, Wald p-value) of a reported term."""
@@ -151,8 +152,14 @@ def _prepare(dataset: DataFrame) -> DataFrame:
 
 
 def fit_bad_review_glm(dataset: DataFrame, max_iter: int = 50, tol: float = 1e-8) -> GlmFit:
-    """Fit ``bad ~ is_late + log1p(order_value) + C(category) + C(state)``, logit link, no penalty."""
-    prepared = _prepare(dataset)
+    """Fit ``bad ~ is_late + log1p(order_value) + C(category) + C(state)``, logit link, no penalty.
+
+    The prepared five-column rows are checkpointed once (into the session's
+    checkpoint folder) before fitting: every IRLS iteration and both
+    counterfactual predictions then read that copy instead of recomputing the
+    joins behind the modelling rows, and a lost executor does not replay them.
+    """
+    prepared = _prepare(dataset).checkpoint(eager=True)
     features = _feature_pipeline().fit(prepared)
     design = features.transform(prepared).select("bad", "features")
     glm = GeneralizedLinearRegression(
@@ -167,7 +174,13 @@ def fit_bad_review_glm(dataset: DataFrame, max_iter: int = 50, tol: float = 1e-8
         solver="irls",
     )
     model = glm.fit(design)
-    return GlmFit(features=features, model=model, rows=int(model.summary.numInstances), spark=dataset.sparkSession)
+    return GlmFit(
+        features=features,
+        model=model,
+        rows=int(model.summary.numInstances),
+        spark=dataset.sparkSession,
+        prepared=prepared,
+    )
 
 
 def bad_review_glm(fit: GlmFit) -> DataFrame:
@@ -184,16 +197,19 @@ def late_odds_ratio(fit: GlmFit) -> DataFrame:
     )
 
 
-def adjusted_rates(fit: GlmFit, dataset: DataFrame) -> DataFrame:
-    """Mean predicted bad probability with every order set on time vs late, in percent."""
-    prepared = _prepare(dataset)
+def adjusted_rates(fit: GlmFit) -> DataFrame:
+    """Mean predicted bad probability with every order set on time vs late, in percent.
+
+    Both scenarios predict over the fitted rows with only ``is_late``
+    replaced; the two means are one-row aggregates.
+    """
 
-    def mean_prediction(flag: int) -> DataFrame:
-        scenario = prepared.withColumn("is_late", F.lit(float(flag)))
+    def mean_prediction(flag: int, name: str) -> DataFrame:
+        scenario = fit.prepared.withColumn("is_late", F.lit(float(flag)))
         predicted = fit.model.transform(fit.features.transform(scenario))
-        return predicted.agg((F.avg("prediction") * 100).alias("on_time_pct" if flag == 0 else "late_pct"))
+        return predicted.agg((F.avg("prediction") * 100).alias(name))
 
-    both = mean_prediction(0).crossJoin(mean_prediction(1))
+    both = mean_prediction(0, "on_time_pct").crossJoin(mean_prediction(1, "late_pct"))
     return both.select("on_time_pct", "late_pct", (F.col("late_pct") - F.col("on_time_pct")).alias("gap_pp"))
 
 

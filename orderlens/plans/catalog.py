@@ -206,8 +206,7 @@ def late_odds_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adjusted_rates(spark: SparkSession, root: str) -> DataFrame:
-    dataset = model_dataset(spark, root)
-    return stats.adjusted_rates(stats.fit_bad_review_glm(dataset), dataset)
+    return stats.adjusted_rates(stats.fit_bad_review_glm(model_dataset(spark, root)))
 
 
 # ---- dashboard ---------------------------------------------------------------

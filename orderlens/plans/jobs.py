@@ -198,7 +198,7 @@ def statistics_summary(layer: ModelLayer) -> DataFrame:
     dataset = stats.model_dataset(layer.category, layer.delay)
     fit = stats.fit_bad_review_glm(dataset)
     coef, _, _ = fit.coefficient("is_late")
-    rates = stats.adjusted_rates(fit, dataset)
+    rates = stats.adjusted_rates(fit)
     ci = stats.proportion_diff_ci(layer.delay)
     z = stats.two_proportion_ztest(layer.delay).select("p_value")
     row = ci.crossJoin(z).crossJoin(rates).select(

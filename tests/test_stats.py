@@ -85,7 +85,7 @@ def test_glm_matches_numpy_irls(spark, root):
     x0[:, 1], x1[:, 1] = 0.0, 1.0
     p0 = (1 / (1 + np.exp(-(x0 @ beta)))).mean() * 100
     p1 = (1 / (1 + np.exp(-(x1 @ beta)))).mean() * 100
-    rates = stats.adjusted_rates(fit, dataset).first()
+    rates = stats.adjusted_rates(fit).first()
     assert rates.on_time_pct == pytest.approx(p0, rel=1e-3)
     assert rates.late_pct == pytest.approx(p1, rel=1e-3)
     assert rates.gap_pp == pytest.approx(p1 - p0, rel=1e-2)
