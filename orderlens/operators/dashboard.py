@@ -24,7 +24,12 @@ from orderlens.functions.states import country, state_name
 def filter_orders(facts: DataFrame, year: int | None = None, state: str | None = None) -> DataFrame:
     """Apply the dashboard's optional year and state selectors."""
     if year is not None:
-        facts = facts.filter(F.year("order_purchase_timestamp") == F.lit(int(year)))
+        # A timestamp range rather than year(ts) = y, so the predicate reaches
+        # the Parquet scan and skips row groups outside the year.
+        start = F.to_timestamp_ntz(F.lit(f"{int(year):04d}-01-01 00:00:00"))
+        end = F.to_timestamp_ntz(F.lit(f"{int(year) + 1:04d}-01-01 00:00:00"))
+        ts = F.col("order_purchase_timestamp")
+        facts = facts.filter((ts >= start) & (ts < end))
     if state is not None:
         facts = facts.filter(F.col("customer_state") == F.lit(state))
     return facts
@@ -238,8 +243,13 @@ def state_gmv(facts: DataFrame, year: int | None = None) -> DataFrame:
 
 
 def state_gmv_rank(facts: DataFrame) -> DataFrame:
-    """Unique rank of state groups by goods value; ties by state, NULLs after all others."""
-    rank = F.row_number().over(Window.orderBy(*_state_order()))
+    """Unique rank of state groups by goods value; ties by state.
+
+    States whose sum is NULL rank after all others, and the NULL state group
+    comes last of all.
+    """
+    order = [F.col("customer_state").isNull(), F.col("goods_gmv").isNull(), *_state_order()]
+    rank = F.row_number().over(Window.orderBy(*order))
     # One row per state group: the window runs over a result bounded by the state domain.
     return _state_gmv_sums(facts).select(
         "customer_state", money("goods_gmv").alias("goods_gmv"), rank.cast("int").alias("gmv_rank")
@@ -450,7 +460,8 @@ ORDER BY s.customer_state NULLS LAST"""
 
 STATE_GMV_RANK_SQL = """
 SELECT customer_state, CAST(goods_gmv AS DOUBLE) AS goods_gmv,
-       CAST(ROW_NUMBER() OVER (ORDER BY goods_gmv DESC NULLS LAST, customer_state ASC NULLS LAST) AS INTEGER) AS gmv_rank
+       CAST(ROW_NUMBER() OVER (ORDER BY customer_state IS NULL, goods_gmv IS NULL, goods_gmv DESC,
+                               customer_state ASC) AS INTEGER) AS gmv_rank
 FROM (SELECT customer_state, SUM(goods_gmv) AS goods_gmv FROM order_facts GROUP BY customer_state) s
 ORDER BY gmv_rank"""
 

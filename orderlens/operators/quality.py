@@ -194,9 +194,8 @@ def payment_type_share_collapsed(payments: DataFrame, min_share: float = 0.03) -
         .filter(F.col("payments") > 0)
         .select(F.lit("other").alias("payment_type"), "payments", "total")
     )
-    merged = major.unionByName(minor).groupBy("payment_type").agg(
-        F.sum("payments").alias("payments"), F.max("total").alias("total")
-    )
+    # A real type named 'other' that is not minor keeps its own row.
+    merged = major.unionByName(minor)
     return merged.select(
         "payment_type",
         F.col("payments").cast("long").alias("payments"),
@@ -257,6 +256,10 @@ def referential_verdict(orphans: DataFrame) -> DataFrame:
     return agg.select("total_orphans", (F.col("total_orphans") == 0).alias("passed"))
 
 
+# Full microsecond precision for timestamps in JSON (the default keeps milliseconds).
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
+
 def table_preview(tables: Mapping[str, DataFrame], n: int = 5) -> DataFrame:
     """First n rows of each table sorted by all columns (NULL first), as JSON objects.
 
@@ -272,7 +275,7 @@ def table_preview(tables: Mapping[str, DataFrame], n: int = 5) -> DataFrame:
             top.select(
                 F.lit(name).alias("table_name"),
                 rank.cast("int").alias("row_no"),
-                F.to_json(F.struct(*df.columns)).alias("row_json"),
+                F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("row_json"),
             )
         )
     return _union_all(frames)
@@ -334,9 +337,10 @@ FROM g, s ORDER BY g.bin"""
 
 PAYMENT_TYPE_SHARE_COLLAPSED_SQL = f"""
 WITH c AS (SELECT payment_type, COUNT(*) AS n, SUM(COUNT(*)) OVER () AS total FROM order_payments GROUP BY payment_type),
-m AS (SELECT CASE WHEN n < 0.03 * total THEN 'other' ELSE payment_type END AS payment_type, n, total FROM c)
+m AS (SELECT CASE WHEN n < 0.03 * total THEN 'other' ELSE payment_type END AS payment_type, n, total,
+             n < 0.03 * total AS minor FROM c)
 SELECT payment_type, SUM(n) AS payments, {_pct_sql('SUM(n)', 'MAX(total)')} AS share_pct
-FROM m GROUP BY payment_type"""
+FROM m GROUP BY payment_type, minor"""
 
 TOP_STATES_SQL = """
 SELECT c.customer_state, COUNT(*) AS orders
