@@ -210,6 +210,34 @@ def category_score_gap(category: DataFrame, delay: DataFrame, min_orders: int =
     ).orderBy(F.col("score_gap").asc_nulls_last(), F.col("category").asc())
 
 
+def state_delay_experience(delay: DataFrame) -> DataFrame:
+    """Per customer state (as stored): delivered, late rate, and bad-review rates by late flag.
+
+    bad_lift_pp = late bad % - on-time bad %, from exact counts; NULL when a
+    side has no reviewed orders.
+    """
+    late, on_time = F.col("is_late") == 1, F.col("is_late") == 0
+    scored, bad = F.col("review_score").isNotNull(), is_bad(F.col("review_score"))
+    agg = delay.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count(F.when(late, 1)).alias("late"),
+        F.count(F.when(on_time & scored, 1)).alias("n0"),
+        F.count(F.when(on_time & bad, 1)).alias("b0"),
+        F.count(F.when(late & scored, 1)).alias("n1"),
+        F.count(F.when(late & bad, 1)).alias("b1"),
+    )
+    num, den = _rate_gap(F.col("b1"), F.col("n1"), F.col("b0"), F.col("n0"))
+    return agg.select(
+        "customer_state",
+        "delivered",
+        "late",
+        count_pct("late", "delivered").alias("late_pct"),
+        count_pct("b0", "n0").alias("on_time_bad_pct"),
+        count_pct("b1", "n1").alias("late_bad_pct"),
+        F.when(den != 0, F.round(num * 100 / den, 2).cast("double")).alias("bad_lift_pp"),
+    ).orderBy(F.col("customer_state").asc_nulls_last())
+
+
 def _pct_sql(num: str, den: str) -> str:
     return f"CASE WHEN {den} > 0 THEN (({num}) * 20000 + ({den})) // (2 * ({den})) / 100.0 END"
 
@@ -283,3 +311,16 @@ CATEGORY_SCORE_GAP_SQL = f"""
 SELECT category, orders, ROUND(s1 - s0, 2) AS score_gap
 FROM ({_CATEGORY_EXPERIENCE_SQL}) e WHERE orders >= 200
 ORDER BY score_gap ASC NULLS LAST, category"""
+
+STATE_DELAY_EXPERIENCE_SQL = f"""
+WITH c AS (SELECT customer_state, COUNT(*) AS delivered, COUNT(CASE WHEN is_late = 1 THEN 1 END) AS late,
+                  COUNT(CASE WHEN is_late = 0 AND review_score IS NOT NULL THEN 1 END) AS n0,
+                  COUNT(CASE WHEN is_late = 0 AND review_score <= 2 THEN 1 END) AS b0,
+                  COUNT(CASE WHEN is_late = 1 AND review_score IS NOT NULL THEN 1 END) AS n1,
+                  COUNT(CASE WHEN is_late = 1 AND review_score <= 2 THEN 1 END) AS b1
+           FROM order_delay GROUP BY customer_state)
+SELECT customer_state, delivered, late, {_pct_sql('late', 'delivered')} AS late_pct,
+       {_pct_sql('b0', 'n0')} AS on_time_bad_pct, {_pct_sql('b1', 'n1')} AS late_bad_pct,
+       CASE WHEN n0 > 0 AND n1 > 0 THEN
+         ROUND(CAST(b1 * n0 - b0 * n1 AS DECIMAL(38, 0)) * 100 / CAST(n1 * n0 AS DECIMAL(38, 0)), 2) END AS bad_lift_pp
+FROM c ORDER BY customer_state NULLS LAST"""

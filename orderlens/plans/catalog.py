@@ -17,6 +17,7 @@ from orderlens.operators import delay as dl
 from orderlens.operators import funnel as fn
 from orderlens.operators import quality as qa
 from orderlens.operators import sales
+from orderlens.operators import sellers as sel
 from orderlens.operators import stats
 from orderlens.operators.model import ModelLayer
 from orderlens.sources.raw import RawTables
@@ -380,3 +381,14 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_customers_approx(spark: SparkSession, root: str) -> DataFrame:
     return dash.monthly_customers_approx(model_layer(spark, root).facts)
+
+
+# ---- sellers and states ------------------------------------------------------------
+
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    m = model_layer(spark, root)
+    return sel.seller_delivery_performance(m.raw.items, m.facts, m.raw.sellers)
+
+
+def state_delay_experience(spark: SparkSession, root: str) -> DataFrame:
+    return dl.state_delay_experience(model_layer(spark, root).delay)

@@ -15,6 +15,7 @@ from orderlens.operators import delay as delay_sql
 from orderlens.operators import funnel as funnel_sql
 from orderlens.operators import quality as quality_sql
 from orderlens.operators import sales as sales_sql
+from orderlens.operators import sellers as sellers_sql
 from orderlens.operators import stats as stats_sql
 from orderlens.operators.model import with_model_sql
 from orderlens.plans.catalog import PROFILED_TABLES
@@ -130,4 +131,6 @@ def reference_sql() -> dict[str, str]:
         "order_time_span": quality_sql.ORDER_TIME_SPAN_SQL,
         "referential_orphans": quality_sql.REFERENTIAL_ORPHANS_SQL,
         "referential_verdict": quality_sql.REFERENTIAL_VERDICT_SQL,
+        "seller_delivery_performance": m(sellers_sql.SELLER_DELIVERY_PERFORMANCE_SQL),
+        "state_delay_experience": m(delay_sql.STATE_DELAY_EXPERIENCE_SQL),
     }
