@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import count_pct, money
+from orderlens.functions.quantiles import exact_quantile
 from orderlens.operators.sales import with_share
 
 
@@ -157,10 +158,10 @@ def _histogram(items: DataFrame, cut: DataFrame, bins: int) -> DataFrame:
 def price_histogram(items: DataFrame, quantile: float = 0.99, bins: int = 50) -> DataFrame:
     """Equal-width histogram of positive prices below the exact price quantile.
 
-    The cut is the interpolated quantile over all lines (copies and zero
-    prices included).
+    The cut is the exactly interpolated quantile over all lines (copies and
+    zero prices included), found in two distributed passes.
     """
-    cut = items.agg(F.percentile(F.col("price").cast("double"), F.lit(quantile)).alias("cut"))
+    cut = exact_quantile(items, "price", quantile, alias="cut")
     return _histogram(items, cut, bins).drop("cut")
 
 

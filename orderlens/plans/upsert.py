@@ -16,7 +16,7 @@ on row order inside a batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.paths import committed_subfolders
@@ -43,15 +43,16 @@ def current_order_facts(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def latest_per_order(batch: DataFrame) -> DataFrame:
-    """One row per order id from a batch: the most advanced version of the order."""
-    order = [
-        F.col("order_delivered_customer_date").desc_nulls_last(),
-        F.col("order_delivered_carrier_date").desc_nulls_last(),
-        F.col("order_approved_at").desc_nulls_last(),
-        F.col("order_status").desc_nulls_last(),
-    ]
-    rank = F.row_number().over(Window.partitionBy("order_id").orderBy(*order))
-    return batch.withColumn("__rank", rank).filter(F.col("__rank") == 1).drop("__rank")
+    """One row per order id from a batch: the most advanced version of the order.
+
+    ``max`` over a struct led by the delivery, carrier and approval timestamps
+    and the status (a NULL field sorts lowest) picks the most advanced row and
+    aggregates partially before the shuffle.
+    """
+    keys = ["order_delivered_customer_date", "order_delivered_carrier_date", "order_approved_at", "order_status"]
+    rest = [c for c in batch.columns if c != "order_id"]
+    packed = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)], F.struct(*rest).alias("_row"))
+    return batch.groupBy("order_id").agg(F.max(packed).alias("_m")).select("order_id", "_m._row.*")
 
 
 def facts_for_orders(orders: DataFrame, raw: RawTables) -> DataFrame:

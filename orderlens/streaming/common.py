@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -51,10 +51,15 @@ def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFram
     return spark.read.schema(full).option("basePath", sink).parquet(f"{sink}/batch_id=*")
 
 
-def latest_by_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Keep one row per key: the first under ``order`` (e.g. highest batch id)."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("__rank", rank).filter(F.col("__rank") == 1).drop("__rank")
+def latest_by_key(df: DataFrame, keys: list[str], newest_first: list[str]) -> DataFrame:
+    """Keep one row per key: the one with the largest ``newest_first`` values.
+
+    Written as ``max(struct(...))`` per key, which aggregates partially before
+    the shuffle, so a key with very many rows never sorts them in one task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    packed = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(newest_first)], F.struct(*rest).alias("_row"))
+    return df.groupBy(*keys).agg(F.max(packed).alias("_m")).select(*keys, "_m._row.*")
 
 
 @dataclass

@@ -47,7 +47,7 @@ def start_delivery_kpi(spark: SparkSession, source: str, work: str, max_files_pe
 
 def daily_delivery_kpi(spark: SparkSession, work: str) -> DataFrame:
     updates = read_batches(spark, StreamRun(work).sink("updates"), COUNTS_SCHEMA)
-    latest = latest_by_key(updates, ["delivery_date"], [F.col("batch_id").desc()])
+    latest = latest_by_key(updates, ["delivery_date"], ["batch_id"])
     return latest.select(
         "delivery_date", "delivered", "late", count_pct("late", "delivered").alias("late_pct")
     ).orderBy("delivery_date")

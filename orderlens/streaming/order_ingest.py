@@ -66,7 +66,7 @@ def ingested_orders(spark: SparkSession, work: str) -> DataFrame:
         "reason").withColumn(
         "quarantined", F.lit(True))
     both = good.unionByName(bad)
-    latest = latest_by_key(both, ["order_id"], [F.col("batch_id").desc(), F.col(SEQ).desc()])
+    latest = latest_by_key(both, ["order_id"], ["batch_id", SEQ])
     return latest.select("order_id", "order_status", "order_purchase_timestamp", "quarantined")
 
 

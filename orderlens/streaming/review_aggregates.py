@@ -45,7 +45,7 @@ def start_review_aggregates(spark: SparkSession, source: str, work: str, max_fil
 
 def review_aggregates(spark: SparkSession, work: str) -> DataFrame:
     updates = read_batches(spark, StreamRun(work).sink("updates"), STATE_SCHEMA)
-    latest = latest_by_key(updates, ["order_id"], [F.col("batch_id").desc()])
+    latest = latest_by_key(updates, ["order_id"], ["batch_id"])
     return latest.select(
         "order_id",
         "review_count",
