@@ -34,7 +34,7 @@ def seller_delivery_performance(items: DataFrame, facts: DataFrame, sellers: Dat
         F.count("review_score").alias("reviewed"),
         F.count(F.when(is_bad(F.col("review_score")), 1)).alias("bad"),
     )
-    states = sellers.select("seller_id", "seller_state").dropDuplicates(["seller_id"])
+    states = sellers.groupBy("seller_id").agg(F.max("seller_state").alias("seller_state"))
     joined = lines.join(per_order, "seller_id", "left").join(states, "seller_id", "left")
     return joined.select(
         "seller_id",

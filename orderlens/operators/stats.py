@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.flags import is_bad
 from orderlens.functions.normal import Z_975, normal_quantile, two_sided_normal_p
 from orderlens.operators.delay import reviewed
+from orderlens.session import shared_dir
 
 # Terms reported from the fitted model; their estimates do not depend on which
 # category / state level is the reference.
@@ -159,6 +160,7 @@ def fit_bad_review_glm(dataset: DataFrame, max_iter: int = 50, tol: float = 1e-8
     counterfactual predictions then read that copy instead of recomputing the
     joins behind the modelling rows, and a lost executor does not replay them.
     """
+    shared_dir(dataset.sparkSession)  # make sure a checkpoint folder is configured
     prepared = _prepare(dataset).checkpoint(eager=True)
     features = _feature_pipeline().fit(prepared)
     design = features.transform(prepared).select("bad", "features")
