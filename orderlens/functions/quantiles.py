@@ -7,8 +7,8 @@ single final task. Here the quantile is found in two passes instead:
    (``percentile_approx``, rank error at most n / ``accuracy``), two values
    whose ranks bracket the target rank q (n - 1) by a margin wider than the
    sketch's error;
-2. a second aggregate counts the values below the bracket, and only the
-   values inside the bracket (a few ranks at small n, about 6e-6 n at large
+2. a second aggregate groups the values below the bracket into one row,
+   those above into another, and only the values inside the bracket (a few ranks at small n, about 6e-6 n at large
    n, grouped by value) are ranked exactly to pick the two neighbours and
    interpolate.
 
@@ -55,23 +55,28 @@ def exact_quantile(
         lo_i = F.lit(None).cast("double") if q - m <= 0 else F.col("br")[i]
         hi_i = F.lit(None).cast("double") if q + m >= 1 else F.col("br")[len(MARGINS) + i]
         lo, hi = F.when(enough, lo_i).otherwise(lo), F.when(enough, hi_i).otherwise(hi)
-    sketch = sketch.select("n", lo.alias("lo"), hi.alias("hi"), (F.lit(q) * (n - 1)).alias("pos")).filter(n > 0)
-    # One-row frame: broadcasting it is bounded by construction.
+    sketch = sketch.select(n.alias("n"), lo.alias("lo"), hi.alias("hi"), (F.lit(q) * (n - 1)).alias("pos"))
+    # The sketch is one row: the broadcast cross join only attaches its values
+    # to each row (no pairs are formed) and is computed once.
     tagged = values.crossJoin(F.broadcast(sketch))
-    below_lo = F.col("lo").isNotNull() & (F.col("v") < F.col("lo"))
-    above_hi = F.col("hi").isNotNull() & (F.col("v") > F.col("hi"))
-    below = tagged.agg(F.count(F.when(below_lo, 1)).alias("below"))
-    in_band = (
-        tagged.filter(~below_lo & ~above_hi)
-        .groupBy("v")
-        .agg(F.count(F.lit(1)).alias("c"), F.first("pos").alias("pos"))
+    tier = (
+        F.when(F.col("lo").isNotNull() & (F.col("v") < F.col("lo")), 0)
+        .when(F.col("hi").isNotNull() & (F.col("v") > F.col("hi")), 2)
+        .otherwise(1)
     )
-    # The band is a small slice of the data (see MARGINS), so ranking it in
+    # One grouped pass: every value below the bracket collapses into one row,
+    # every value above into another, band values stay one row per value.
+    grouped = tagged.groupBy(tier.alias("tier"), F.when(tier == 1, F.col("v")).alias("v")).agg(
+        F.count(F.lit(1)).alias("c"), F.first("pos").alias("pos")
+    )
+    # The grouped rows are the band (see MARGINS) plus two, so ranking them in
     # one window partition is bounded.
-    ranked = in_band.crossJoin(F.broadcast(below)).withColumn(
-        "start", F.col("below") + F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("start", F.coalesce(F.col("start"), F.col("below")))
-    k0, k1 = F.floor(F.col("pos")), F.ceil(F.col("pos"))
+    before = F.sum("c").over(Window.orderBy("tier", "v").rowsBetween(Window.unboundedPreceding, -1))
+    ranked = grouped.filter(F.col("tier") < 2).withColumn("start", F.coalesce(before, F.lit(0))).filter(
+        F.col("tier") == 1
+    )
+    pos = F.col("pos")
+    k0, k1 = F.floor(pos), F.ceil(pos)
 
     def covers(k: Column) -> Column:
         return (F.col("start") <= k) & (k < F.col("start") + F.col("c"))

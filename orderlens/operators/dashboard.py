@@ -312,7 +312,7 @@ def filtered_kpis(facts: DataFrame, year: int | None = None, state: str | None =
 
     Order measures are one aggregate over the selected orders; the customer
     measures join the selected customers to lifetime counts taken over all
-    orders. The two one-row results are cross-joined.
+    orders and enter the order row as a scalar subquery.
     """
     chosen = filter_orders(facts, year, state)
     orders = chosen.agg(
@@ -324,17 +324,20 @@ def filtered_kpis(facts: DataFrame, year: int | None = None, state: str | None =
         F.count(F.when(F.col("review_score") >= GOOD_SCORE_MIN, 1)).alias("good"),
     )
     customers = _chosen_customers(facts, year, state).agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count(F.when(F.col("orders") >= 2, 1)).alias("repeat_customers"),
-    )
-    return orders.crossJoin(customers).select(
+        F.struct(
+            F.count(F.lit(1)).alias("customers"),
+            F.count(F.when(F.col("orders") >= 2, 1)).alias("repeat_customers"),
+        ).alias("c")
+    ).scalar()
+    # The scalar subquery is referenced once; its fields are read from the column.
+    return orders.select("*", customers.alias("c")).select(
         "orders",
-        "customers",
+        F.col("c.customers").alias("customers"),
         money("goods_gmv").alias("goods_gmv"),
         ratio("goods_gmv", "orders").alias("gmv_per_order"),
         ratio("on_time", "delivered").alias("on_time_rate"),
         ratio("good", "reviewed").alias("good_rate"),
-        ratio("repeat_customers", "customers").alias("repeat_rate"),
+        ratio("c.repeat_customers", "c.customers").alias("repeat_rate"),
     )
 
 

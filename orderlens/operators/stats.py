@@ -211,8 +211,10 @@ def adjusted_rates(fit: GlmFit) -> DataFrame:
         predicted = fit.model.transform(fit.features.transform(scenario))
         return predicted.agg((F.avg("prediction") * 100).alias(name))
 
-    both = mean_prediction(0, "on_time_pct").crossJoin(mean_prediction(1, "late_pct"))
-    return both.select("on_time_pct", "late_pct", (F.col("late_pct") - F.col("on_time_pct")).alias("gap_pp"))
+    late = mean_prediction(1, "late_pct").scalar()
+    return mean_prediction(0, "on_time_pct").select("on_time_pct", late.alias("late_pct")).withColumn(
+        "gap_pp", F.col("late_pct") - F.col("on_time_pct")
+    )
 
 
 TWO_SAMPLE_COUNTS_SQL = """

@@ -192,8 +192,9 @@ SUMMARY_SCHEMA = T.StructType([
 def statistics_summary(layer: ModelLayer) -> DataFrame:
     """One row: unadjusted gap with CI and p-value, model rows, odds ratio, adjusted rates.
 
-    The z-test and CI are one-row aggregates; the model is fitted once and
-    its two reported numbers join them as literals.
+    The z-test, CI and adjusted rates are one-row aggregates combined as
+    scalar subqueries; the model is fitted once and its odds ratio and row
+    count enter as literals.
     """
     dataset = stats.model_dataset(layer.category, layer.delay)
     fit = stats.fit_bad_review_glm(dataset)
@@ -201,16 +202,19 @@ def statistics_summary(layer: ModelLayer) -> DataFrame:
     rates = stats.adjusted_rates(fit)
     ci = stats.proportion_diff_ci(layer.delay)
     z = stats.two_proportion_ztest(layer.delay).select("p_value")
-    row = ci.crossJoin(z).crossJoin(rates).select(
+    p = z.select("p_value").scalar()
+    r = rates.select(F.struct("on_time_pct", "late_pct", "gap_pp").alias("r")).scalar()
+    # Each scalar subquery is referenced once; fields are read from its column.
+    row = ci.select("*", p.alias("p"), r.alias("r")).select(
         round_half_up("diff_pp").alias("unadjusted_gap_pp"),
         round_half_up("ci_low_pp").alias("ci_low_pp"),
         round_half_up("ci_high_pp").alias("ci_high_pp"),
-        p_value_text(F.col("p_value")).alias("p_value"),
+        p_value_text(F.col("p")).alias("p_value"),
         F.lit(fit.rows).cast("long").alias("model_orders"),
         round_half_up(F.lit(math.exp(coef))).alias("odds_ratio"),
-        round_half_up("on_time_pct").alias("adjusted_on_time_pct"),
-        round_half_up("late_pct").alias("adjusted_late_pct"),
-        round_half_up("gap_pp").alias("adjusted_gap_pp"),
+        round_half_up("r.on_time_pct").alias("adjusted_on_time_pct"),
+        round_half_up("r.late_pct").alias("adjusted_late_pct"),
+        round_half_up("r.gap_pp").alias("adjusted_gap_pp"),
     )
     return row
 
@@ -236,7 +240,8 @@ def dashboard_bundle(layer: ModelLayer, statistics: DataFrame) -> DataFrame:
     """The dashboard document as one row of nested columns.
 
     Every part is an aggregate of bounded size (two late groups, six buckets,
-    one row per month, the top-20 categories), cross-joined into one row.
+    one row per month, the top-20 categories) and enters the row as a scalar
+    subquery.
     """
     kpi = dl.delay_summary_kpi(layer.delay).select(
         F.struct(
@@ -279,10 +284,8 @@ def dashboard_bundle(layer: ModelLayer, statistics: DataFrame) -> DataFrame:
             F.col("p_value").alias("pValue"),
         ).alias("analysis")
     )
-    return (
-        kpi.crossJoin(comparison).crossJoin(monthly).crossJoin(buckets)
-        .crossJoin(priority).crossJoin(funnel).crossJoin(analysis)
-    )
+    parts = [comparison, monthly, buckets, priority, funnel, analysis]
+    return kpi.select("summary", *[part.select(part.columns[0]).scalar().alias(part.columns[0]) for part in parts])
 
 
 def export_dashboard_bundle(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
