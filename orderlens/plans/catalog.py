@@ -15,7 +15,9 @@ from orderlens.operators import customers as cust
 from orderlens.operators import dashboard as dash
 from orderlens.operators import delay as dl
 from orderlens.operators import funnel as fn
+from orderlens.operators import geography as geo
 from orderlens.operators import quality as qa
+from orderlens.operators import reviews as rv
 from orderlens.operators import sales
 from orderlens.operators import sellers as sel
 from orderlens.operators import stats
@@ -392,3 +394,15 @@ def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def state_delay_experience(spark: SparkSession, root: str) -> DataFrame:
     return dl.state_delay_experience(model_layer(spark, root).delay)
+
+
+def delivery_distance_delay(spark: SparkSession, root: str) -> DataFrame:
+    m = model_layer(spark, root)
+    r = m.raw
+    return geo.delivery_distance_delay(m.delay, r.items, r.customers, r.sellers, r.geolocation)
+
+
+# ---- reviews -------------------------------------------------------------------------
+
+def review_answer_time(spark: SparkSession, root: str) -> DataFrame:
+    return rv.review_answer_time(model_layer(spark, root).raw.reviews)

@@ -13,7 +13,9 @@ from orderlens.operators import customers as cust_sql
 from orderlens.operators import dashboard as dash_sql
 from orderlens.operators import delay as delay_sql
 from orderlens.operators import funnel as funnel_sql
+from orderlens.operators import geography as geo_sql
 from orderlens.operators import quality as quality_sql
+from orderlens.operators import reviews as reviews_sql
 from orderlens.operators import sales as sales_sql
 from orderlens.operators import sellers as sellers_sql
 from orderlens.operators import stats as stats_sql
@@ -133,4 +135,6 @@ def reference_sql() -> dict[str, str]:
         "referential_verdict": quality_sql.REFERENTIAL_VERDICT_SQL,
         "seller_delivery_performance": m(sellers_sql.SELLER_DELIVERY_PERFORMANCE_SQL),
         "state_delay_experience": m(delay_sql.STATE_DELAY_EXPERIENCE_SQL),
+        "delivery_distance_delay": m(geo_sql.DELIVERY_DISTANCE_DELAY_SQL),
+        "review_answer_time": reviews_sql.REVIEW_ANSWER_TIME_SQL,
     }
