@@ -8,7 +8,7 @@
 * ``dashboard`` - dashboard KPIs, status splits, lifetime bands, category/state/time views
 * ``quality``   - missing values, key uniqueness, orphans, histograms, previews
 * ``stats``     - proportion tests and the logistic bad-review model
-* ``sellers``   - seller-side delivery performance
+* ``sellers``   - seller-side delivery performance, seller-to-customer state lanes
 * ``geography`` - late rate by seller-to-customer distance band
 * ``reviews``   - review answer time per score
 """

@@ -392,6 +392,11 @@ def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     return sel.seller_delivery_performance(m.raw.items, m.facts, m.raw.sellers)
 
 
+def delivery_lane_delay(spark: SparkSession, root: str) -> DataFrame:
+    m = model_layer(spark, root)
+    return sel.delivery_lane_delay(m.raw.items, m.delay, m.raw.sellers)
+
+
 def state_delay_experience(spark: SparkSession, root: str) -> DataFrame:
     return dl.state_delay_experience(model_layer(spark, root).delay)
 

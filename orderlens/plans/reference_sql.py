@@ -136,5 +136,6 @@ def reference_sql() -> dict[str, str]:
         "seller_delivery_performance": m(sellers_sql.SELLER_DELIVERY_PERFORMANCE_SQL),
         "state_delay_experience": m(delay_sql.STATE_DELAY_EXPERIENCE_SQL),
         "delivery_distance_delay": m(geo_sql.DELIVERY_DISTANCE_DELAY_SQL),
+        "delivery_lane_delay": m(sellers_sql.DELIVERY_LANE_DELAY_SQL),
         "review_answer_time": reviews_sql.REVIEW_ANSWER_TIME_SQL,
     }

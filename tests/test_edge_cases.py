@@ -112,3 +112,15 @@ def test_reference_sql_on_edge_tables(spark, edge_root, name):
     actual = spark_frame(getattr(catalog, name)(spark, edge_root))
     expected = duck(reference_sql()[name], edge_root)
     assert_same(actual, expected, ordered=name == "category_score_gap")
+
+
+def test_delivery_lanes(spark, edge_root):
+    # o02 ships from both seller states, so it counts in two lanes; o11 has a NULL customer state.
+    assert rows(catalog.delivery_lane_delay(spark, edge_root)) == [
+        ("RJ", "SP", False, 3, 2, 66.67, 15.33, 3, 66.67),
+        ("SP", "SP", True, 2, 0, 0.0, 5.5, 2, 0.0),
+        ("RJ", "RJ", True, 1, 1, 100.0, 8.0, 1, 100.0),
+        ("RJ", None, False, 1, 0, 0.0, 4.0, 0, None),
+        ("SP", "MG", False, 1, 1, 100.0, 11.0, 1, 100.0),
+        ("SP", "RJ", False, 1, 1, 100.0, 7.0, 1, 0.0),
+    ]
