@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.geo import haversine_km, in_country
+from orderlens.functions.geo import COUNTRY_BOX, EARTH_RADIUS_KM, haversine_km, in_country
 from orderlens.functions.numeric import count_pct, round_half_up
 
 # Lower edges of the distance bands in km; the last band is open-ended.
@@ -125,13 +125,14 @@ def _band_sql(edges: tuple[int, ...] = DISTANCE_EDGES_KM) -> tuple[str, str]:
 
 
 _LABEL_SQL, _START_SQL = _band_sql()
+_SOUTH, _NORTH, _WEST, _EAST = COUNTRY_BOX
 
 DELIVERY_DISTANCE_DELAY_SQL = f"""
 WITH pts AS (
   SELECT zip_prefix, AVG(lat) AS lat, AVG(lng) AS lng FROM (
     SELECT DISTINCT geolocation_zip_code_prefix AS zip_prefix, geolocation_lat AS lat, geolocation_lng AS lng
     FROM geolocation
-    WHERE geolocation_lat BETWEEN -33.75 AND 5.27 AND geolocation_lng BETWEEN -73.99 AND -34.79) d
+    WHERE geolocation_lat BETWEEN {_SOUTH} AND {_NORTH} AND geolocation_lng BETWEEN {_WEST} AND {_EAST}) d
   GROUP BY zip_prefix),
 cust AS (
   SELECT c.customer_id, p.lat AS c_lat, p.lng AS c_lng
@@ -151,7 +152,7 @@ pairs AS (
   LEFT JOIN sell s ON s.seller_id = i.seller_id),
 km AS (
   SELECT order_id, customer_id, seller_id,
-         2 * 6371.0 * ASIN(CASE WHEN h > 1.0 THEN 1.0 ELSE h END) AS d
+         2 * {EARTH_RADIUS_KM} * ASIN(CASE WHEN h > 1.0 THEN 1.0 ELSE h END) AS d
   FROM (SELECT k.order_id, k.customer_id, p.seller_id, SQRT(
              POWER(SIN(RADIANS(p.s_lat - k.c_lat) / 2), 2)
              + COS(RADIANS(k.c_lat)) * COS(RADIANS(p.s_lat)) * POWER(SIN(RADIANS(p.s_lng - k.c_lng) / 2), 2)

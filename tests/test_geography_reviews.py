@@ -8,9 +8,10 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.geo import COUNTRY_BOX, EARTH_RADIUS_KM
+from orderlens.functions.geo import COUNTRY_BOX, EARTH_RADIUS_KM, haversine_km
 from orderlens.operators import geography as geo
 from orderlens.operators import reviews as rv
 
@@ -146,3 +147,10 @@ def test_review_answer_time_matches_brute_force(spark):
                      pct(sum(g <= 1 for g in gaps)), pct(sum(g <= 3 for g in gaps))))
     assert got == want
     assert got[0][:3] == (1, 3, 2) and got[0][5:] == (0.0, 50.0)
+
+
+def test_distance_of_a_missing_point_is_null(spark):
+    df = spark.createDataFrame([(-23.5, -46.6, None, None), (-23.5, -46.6, -23.5, -46.6)],
+                               "a double, b double, c double, d double")
+    got = [r.km for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("km")).collect()]
+    assert got[0] is None and got[1] == 0.0
