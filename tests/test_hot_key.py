@@ -1,8 +1,9 @@
-"""Seller-keyed reports stay exact when one seller holds a third of all item lines.
+"""Reports stay exact when one key holds a third of all rows.
 
 The hot tables are derived from the sf0.01 set with Spark: every line of
-about a third of the orders is reassigned to one existing seller, and all
-other tables are copied unchanged. Spark and DuckDB then run on the same files.
+about a third of the orders is reassigned to one existing seller, and about
+a third of the customer records are given one real customer id; all other
+tables are copied unchanged. Spark and DuckDB then run on the same files.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ def hot_root(spark, tmp_path_factory):
             hot = df.groupBy("seller_id").count().orderBy(F.col("count").desc(), "seller_id").first().seller_id
             chosen = F.pmod(F.xxhash64("order_id"), F.lit(3)) == 0
             df = df.withColumn("seller_id", F.when(chosen, F.lit(hot)).otherwise(F.col("seller_id")))
+        if name == "order_customers":
+            hot = df.orderBy("customer_unique_id").first().customer_unique_id
+            chosen = F.pmod(F.xxhash64("customer_id"), F.lit(3)) == 0
+            df = df.withColumn(
+                "customer_unique_id", F.when(chosen, F.lit(hot)).otherwise(F.col("customer_unique_id"))
+            )
         df.write.parquet(os.path.join(out, f"{name}.parquet"))
     return out
 
@@ -39,7 +46,17 @@ def test_one_seller_holds_a_third(spark, hot_root):
     assert top * 3 >= items.count() * 0.9
 
 
-@pytest.mark.parametrize("name", ["seller_delivery_performance", "delivery_lane_delay", "delivery_distance_delay"])
-def test_hot_seller_reports_match_reference_sql(spark, hot_root, name):
+def test_one_customer_holds_a_third(spark, hot_root):
+    cust = spark.read.parquet(os.path.join(hot_root, "order_customers.parquet"))
+    top = cust.groupBy("customer_unique_id").count().agg(F.max("count")).first()[0]
+    assert top * 3 >= cust.count() * 0.9
+
+
+@pytest.mark.parametrize("name", [
+    "seller_delivery_performance", "delivery_lane_delay", "delivery_distance_delay",
+    "customer_rfm", "purchase_frequency", "customer_segments",
+    "customer_order_count", "repeat_rate", "frequency_band",
+])
+def test_hot_key_reports_match_reference_sql(spark, hot_root, name):
     actual = spark_frame(getattr(catalog, name)(spark, hot_root))
     assert_same(actual, duck(reference_sql()[name], hot_root))
