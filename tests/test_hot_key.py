@@ -1,7 +1,8 @@
 """Reports stay exact when one key holds a third of all rows.
 
 The hot tables are derived from the sf0.01 set with Spark: every line of
-about a third of the orders is reassigned to one existing seller, and about
+about a third of the orders is reassigned to one existing seller, every line
+of another third (drawn independently) to one existing product, and about
 a third of the customer records are given one real customer id; all other
 tables are copied unchanged. Spark and DuckDB then run on the same files.
 """
@@ -30,6 +31,9 @@ def hot_root(spark, tmp_path_factory):
             hot = df.groupBy("seller_id").count().orderBy(F.col("count").desc(), "seller_id").first().seller_id
             chosen = F.pmod(F.xxhash64("order_id"), F.lit(3)) == 0
             df = df.withColumn("seller_id", F.when(chosen, F.lit(hot)).otherwise(F.col("seller_id")))
+            product = df.groupBy("product_id").count().orderBy(F.col("count").desc(), "product_id").first().product_id
+            also = F.pmod(F.xxhash64("order_id", F.lit("product")), F.lit(3)) == 0
+            df = df.withColumn("product_id", F.when(also, F.lit(product)).otherwise(F.col("product_id")))
         if name == "order_customers":
             hot = df.orderBy("customer_unique_id").first().customer_unique_id
             chosen = F.pmod(F.xxhash64("customer_id"), F.lit(3)) == 0
@@ -46,6 +50,12 @@ def test_one_seller_holds_a_third(spark, hot_root):
     assert top * 3 >= items.count() * 0.9
 
 
+def test_one_product_holds_a_third(spark, hot_root):
+    items = spark.read.parquet(os.path.join(hot_root, "order_items.parquet"))
+    top = items.groupBy("product_id").count().agg(F.max("count")).first()[0]
+    assert top * 3 >= items.count() * 0.9
+
+
 def test_one_customer_holds_a_third(spark, hot_root):
     cust = spark.read.parquet(os.path.join(hot_root, "order_customers.parquet"))
     top = cust.groupBy("customer_unique_id").count().agg(F.max("count")).first()[0]
@@ -56,6 +66,8 @@ def test_one_customer_holds_a_third(spark, hot_root):
     "seller_delivery_performance", "delivery_lane_delay", "delivery_distance_delay",
     "customer_rfm", "purchase_frequency", "customer_segments",
     "customer_order_count", "repeat_rate", "frequency_band",
+    "order_category", "order_item_detail", "category_sales_top", "category_delay_risk", "category_priority",
+    "category_score_gap", "category_month_heatmap", "top_categories",
 ])
 def test_hot_key_reports_match_reference_sql(spark, hot_root, name):
     actual = spark_frame(getattr(catalog, name)(spark, hot_root))
