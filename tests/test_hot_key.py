@@ -1,10 +1,11 @@
 """Reports stay exact when one key holds a third of all rows.
 
-The hot tables are derived from the sf0.01 set with Spark: every line of
-about a third of the orders is reassigned to one existing seller, every line
-of another third (drawn independently) to one existing product, and about
-a third of the customer records are given one real customer id; all other
-tables are copied unchanged. Spark and DuckDB then run on the same files.
+The hot tables are derived from the sf0.01 set with Spark. Every line of
+about a third of the orders goes to one existing seller; every line of
+another third (drawn independently) to one existing product; about a third
+of the customer records get one real customer id; and about a third of the
+geolocation points one zip prefix. All other tables are copied unchanged.
+Spark and DuckDB then run on the same files.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ def hot_root(spark, tmp_path_factory):
             df = df.withColumn(
                 "customer_unique_id", F.when(chosen, F.lit(hot)).otherwise(F.col("customer_unique_id"))
             )
+        if name == "geolocation":
+            prefix = "geolocation_zip_code_prefix"
+            hot = df.groupBy(prefix).count().orderBy(F.col("count").desc(), prefix).first()[0]
+            chosen = F.pmod(F.xxhash64(prefix, "geolocation_lat", "geolocation_lng"), F.lit(3)) == 0
+            df = df.withColumn(prefix, F.when(chosen, F.lit(hot)).otherwise(F.col(prefix)))
         df.write.parquet(os.path.join(out, f"{name}.parquet"))
     return out
 
@@ -56,6 +62,12 @@ def test_one_product_holds_a_third(spark, hot_root):
     assert top * 3 >= items.count() * 0.9
 
 
+def test_one_prefix_holds_a_third(spark, hot_root):
+    geo = spark.read.parquet(os.path.join(hot_root, "geolocation.parquet"))
+    top = geo.groupBy("geolocation_zip_code_prefix").count().agg(F.max("count")).first()[0]
+    assert top * 3 >= geo.count() * 0.9
+
+
 def test_one_customer_holds_a_third(spark, hot_root):
     cust = spark.read.parquet(os.path.join(hot_root, "order_customers.parquet"))
     top = cust.groupBy("customer_unique_id").count().agg(F.max("count")).first()[0]
