@@ -121,6 +121,8 @@ def _longest(spans: np.ndarray) -> tuple[int, int]:
 
 def _verbatim(positions: np.ndarray, windows: np.ndarray, block: ItemBlock) -> np.ndarray:
     """Join occurrences that continue each other in the same item to maximal (start, end) matches."""
+    if not len(positions):
+        return np.zeros((0, 2), np.int64)
     shift = positions - block.places[windows]
     order = np.lexsort((positions, shift, block.items[windows]))
     p, s, i = positions[order], shift[order], block.items[windows][order]
