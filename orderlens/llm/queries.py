@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import benchmark_overlap as overlap
-from orderlens.llm import page_text, secret_scan
+from orderlens.llm import language_id, page_text, quality_rules, secret_scan, source_mixture
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +25,19 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def main_text(spark: SparkSession, root: str) -> DataFrame:
     """Article text of each web page."""
     return page_text.extract_main_text(_table(spark, root, "pages"))
+
+
+def language(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones."""
+    docs, held_out = _table(spark, root, "documents"), language_id.is_held_out(4, 2)
+    return language_id.identify(docs, language_id.learn_filter(docs.where(~held_out)), held_out)
+
+
+def quality_rules_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of each document and whether it is kept."""
+    return quality_rules.quality(_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words taken of each document in a mix of all sources."""
+    return source_mixture.mix_sources(_table(spark, root, "documents"))
