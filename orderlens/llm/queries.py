@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import benchmark_overlap as overlap
-from orderlens.llm import language_id, page_text, quality_rules, secret_scan, source_mixture
+from orderlens.llm import language_id, line_chunks, near_duplicates, page_text, quality_rules, secret_scan, source_mixture
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +41,13 @@ def quality_rules_report(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words taken of each document in a mix of all sources."""
     return source_mixture.mix_sources(_table(spark, root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles or more."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), similarity_percent=85)
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without chunks of lines that repeat across the corpus."""
+    return line_chunks.remove_repeated_chunks(_table(spark, root, "documents"))

@@ -109,7 +109,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """``base**i`` and its inverse modulo 2**64 for ``i <= n``."""
     have = _powers.get(base)
     if have is None or len(have[0]) <= n:
@@ -126,9 +126,9 @@ def _power_tables(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return have
 
 
-def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial hash of each range of values, independent of where it stands."""
-    powers, inverse = _power_tables(base, len(values))
+    powers, inverse = power_tables(base, len(values))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
@@ -136,13 +136,13 @@ def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int)
 
 def word_hashes(data: np.ndarray, words: Words, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each word's bytes."""
-    return _ranges(data.astype(np.uint64) + np.uint64(1), words.starts, words.ends, BYTE_BASE + 2 * seed)
+    return range_hashes(data.astype(np.uint64) + np.uint64(1), words.starts, words.ends, BYTE_BASE + 2 * seed)
 
 
 def window_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of every ``size`` consecutive word hashes; windows may span two texts."""
     starts = np.arange(max(0, len(hashes) - size + 1))
-    return _ranges(hashes, starts, starts + size, WORD_BASE + 2 * seed)
+    return range_hashes(hashes, starts, starts + size, WORD_BASE + 2 * seed)
 
 
 def window_starts(first: np.ndarray, size: int) -> np.ndarray:
