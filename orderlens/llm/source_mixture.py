@@ -129,7 +129,9 @@ def mix_sources(
     before = F.sum("in_bucket").over(Window.partitionBy(*key).orderBy("bucket")) - F.col("in_bucket")
     quotas = (
         by_bucket.withColumn("before", before).join(plan, key)
-        .select(*key, "bucket", "source_size", "target", "copies", (F.col("extra") - F.col("before")).alias("quota")))
+        .select(*key, "bucket", "source_size", "target", "copies", (F.col("extra") - F.col("before")).alias("quota"))
+        # Dealt by bucket as well, or the documents would follow the coarser key and equally long ones meet in one task.
+        .repartition(*key, "bucket"))
     rank = F.row_number().over(Window.partitionBy(*key, "bucket").orderBy("place", "doc_id"))
     return (
         sized.join(quotas, [*key, "bucket"])
