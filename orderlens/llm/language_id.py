@@ -27,6 +27,9 @@ GRAMS_PER_LANGUAGE = 40_000
 HASHES = 3
 SLOTS_PER_GRAM = 12
 
+#: Texts of which no language knows this share of n-grams are in none of them.
+MIN_KNOWN_SHARE = 0.2
+
 LETTERS = byte_table([*range(0x61, 0x7B), *range(0x80, 0x100)])
 
 GRAMS = T.StructType([T.StructField("lang", T.StringType()), T.StructField("gram", T.LongType()), T.StructField("n", T.LongType())])
@@ -155,21 +158,25 @@ def learn_filter(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUA
     return LanguageFilter(languages, members)
 
 
+def _decide(model: LanguageFilter, text: pa.Array, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each text's language (that after the last one: undetermined), its score and its known share."""
+    shares = model.shares(*grams(texts))
+    letters = pc.match_substring_regex(text, r"\pL").to_numpy(zero_copy_only=False)
+    if not model.languages:
+        return np.zeros(len(letters), np.int64), np.zeros(len(letters)), np.zeros(len(letters))
+    top = shares.max(axis=1)
+    return (
+        np.where(letters, shares.argmax(axis=1), len(model.languages)),
+        np.where(letters, top / np.maximum(shares.sum(axis=1), 1e-12), 0.0),
+        np.where(letters, top, 0.0))
+
+
 def _predict(model: LanguageFilter):
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(_padded(batches)):
-            found, first = grams(texts)
-            shares = model.shares(found, first)
-            letters = pc.match_substring_regex(batch.column("text"), r"\pL").to_numpy(zero_copy_only=False)
-            best = np.full(len(batch), len(names) - 1)
-            score, known = np.zeros(len(batch)), np.zeros(len(batch))
-            if model.languages:
-                best = np.where(letters, shares.argmax(axis=1), len(names) - 1)
-                top = shares.max(axis=1)
-                known = np.where(letters, top, 0.0)
-                score = np.where(letters, top / np.maximum(shares.sum(axis=1), 1e-12), 0.0)
+            best, score, known = _decide(model, batch.column("text"), texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("held_out"), pa.array(names[best], pa.string()), pa.array(score), pa.array(known)],
                 names=PREDICTED.names)
@@ -190,6 +197,26 @@ def identify(docs: DataFrame, model: LanguageFilter, held_out=None) -> DataFrame
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", flag.alias("held_out")).mapInArrow(_predict(model), PREDICTED)
 
 
+def keep_known_languages(docs: DataFrame, model: LanguageFilter, min_known_share: float = MIN_KNOWN_SHARE) -> DataFrame:
+    """Documents in a learned language, with all their columns.
+
+    A document goes if its text is null, has no letter, or if no language knows
+    ``min_known_share`` of its n-grams. A text too short for an n-gram stays.
+    """
+    columns = docs.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bare = pa.RecordBatch.from_arrays([pa.array(np.arange(len(batch))), batch.column("text")], names=["row", "text"])
+            for rows, texts in slices(_padded(iter([bare]))):
+                best, _, known = _decide(model, rows.column("text"), texts)
+                short = np.diff(grams(texts)[1]) == 0
+                stays = (best < len(model.languages)) & (short | (known >= min_known_share))
+                yield batch.take(rows.column("row").filter(pa.array(stays))).select(columns)
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(folds: int, fold: int) -> F.Column:
     """Whether a document is kept from learning, by the CRC-32 of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -33,17 +33,8 @@ def _chunks(docs: DataFrame, lines_per_chunk: int, min_lines: int) -> DataFrame:
           c -> c.size >= {min_lines})""")).alias("c")).select("doc_id", "c.*")
 
 
-def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, min_lines: int = MIN_LINES) -> DataFrame:
-    """One row per document: ``text`` without repeated chunks, ``n_lines`` before and ``n_removed`` lines.
-
-    Of equal chunks the one in the smallest ``doc_id`` (then the first in the
-    text) stays. Chunks of blank lines only are left alone. A text that is
-    removed whole becomes empty.
-
-    A null text stays null with no lines, an empty one has one line. Documents
-    must have unique ids; rows with equal ids are taken as one text when chunks
-    are compared. Other columns are ignored.
-    """
+def repeated_lines(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, min_lines: int = MIN_LINES) -> DataFrame:
+    """(doc_id, gone): numbers of the lines in repeated chunks, for each document that has any."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = _chunks(docs, lines_per_chunk, min_lines)
     often = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1")
@@ -58,14 +49,29 @@ def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHU
         .select("doc_id", "c.*").where(F.col("chunk").rlike(r"[^ \t-\r]")))
     is_first = F.struct("doc_id", "start") == F.col("first")
     firsts = cut.where(is_first).select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
-    repeated = (
+    return (
         cut.where(~is_first).join(firsts, "hash").where(F.col("chunk") == F.col("original"))
         .groupBy("doc_id").agg(F.flatten(F.collect_set(F.expr("sequence(start, start + size - 1)"))).alias("gone")))
-    return (
-        docs.join(repeated, "doc_id", "left").select("doc_id", "text", F.split("text", "\n", -1).alias("lines"), F.coalesce("gone", F.array().cast("array<int>")).alias("gone"))
-        .select(
-            "doc_id",
-            F.when(F.size("gone") == 0, F.col("text")).otherwise(F.array_join(F.transform(
-                F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"), lambda i: F.get("lines", i)), "\n")).alias("text"),
-            F.coalesce(F.when(F.col("text").isNotNull(), F.size("lines")), F.lit(0)).cast("long").alias("n_lines"),
-            F.size("gone").cast("long").alias("n_removed")))
+
+
+def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, min_lines: int = MIN_LINES) -> DataFrame:
+    """All columns of the documents with ``text`` without repeated chunks, ``n_lines`` before and ``n_removed`` lines.
+
+    Of equal chunks the one in the smallest ``doc_id`` (then the first in the
+    text) stays. Chunks of blank lines only are left alone. A text that is
+    removed whole becomes empty.
+
+    A null text stays null with no lines, an empty one has one line. Documents
+    must have unique ids; rows with equal ids are taken as one text when chunks
+    are compared. Columns named like the two counts are replaced.
+    """
+    gone = repeated_lines(docs, lines_per_chunk, min_lines).select(F.col("doc_id").alias("gone_from"), "gone")
+    lines = F.split("text", "\n", -1)
+    others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    marked = docs.join(gone, docs["doc_id"] == gone["gone_from"], "left")
+    left = F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone["gone"]), lambda i: F.get(lines, i)), "\n")
+    return marked.select(
+        *(F.when(gone["gone"].isNull(), docs["text"]).otherwise(left).alias("text") if c == "text" else docs[c] for c in others),
+        F.coalesce(F.when(docs["text"].isNotNull(), F.size(lines)), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size(gone["gone"]), F.lit(0)).cast("long").alias("n_removed"))

@@ -3,9 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.llm import benchmark_overlap as overlap
-from orderlens.llm import language_id, line_chunks, near_duplicates, page_text, quality_rules, secret_scan, source_mixture
+from orderlens.llm import (
+    context_mixing,
+    language_id,
+    line_chunks,
+    near_duplicates,
+    page_text,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    source_mixture,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,4 +61,17 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without chunks of lines that repeat across the corpus."""
-    return line_chunks.remove_repeated_chunks(_table(spark, root, "documents"))
+    return line_chunks.remove_repeated_chunks(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 50-word passages of earlier ones."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document under a model learned from six sevenths of them."""
+    docs, held_out = _table(spark, root, "documents"), language_id.is_held_out(7, 2)
+    scored = context_mixing.score(docs, context_mixing.train(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -72,13 +72,13 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(whole[offsets[0]:offsets[-1]], offsets - offsets[0])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Cut batches into runs of rows whose texts fill at most ``SLICE_BYTES`` (one row at least)."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Cut batches into runs of rows whose texts fill at most ``size`` bytes (one row at least)."""
     for batch in batches:
         texts = texts_of(batch.column(text))
         row = 0
         while row < len(texts):
-            end = int(np.searchsorted(texts.offsets, texts.offsets[row] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(texts.offsets, texts.offsets[row] + size, "right")) - 1
             end = min(max(end, row + 1), len(texts))
             at = texts.offsets[row:end + 1]
             yield batch.slice(row, end - row), Texts(texts.data[at[0]:at[-1]], at - at[0])
