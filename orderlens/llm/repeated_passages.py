@@ -158,8 +158,11 @@ def _hit_blocks(table: pa.Table) -> pa.Table:
     """Blocks whose hash another chunk or another place has as well."""
     parts = list(_unpacked(table, np.uint32))
     sent = np.sort(np.concatenate([np.zeros(0, np.uint32), *(h for h, _, _ in parts if h is not None)]))
-    often = np.unique(sent[1:][sent[1:] == sent[:-1]])
-    found = [(d, p) if h is None else (d[hit := np.isin(h[:len(d)], often)], p[hit]) for h, d, p in parts]
+    often = np.append(np.unique(sent[1:][sent[1:] == sent[:-1]]), np.uint32(0))
+    blocks = np.concatenate([np.zeros(0, np.uint32), *(h[:len(d)] for h, d, _ in parts if h is not None)])
+    hit = often[np.searchsorted(often[:-1], blocks)] == blocks
+    hits = np.split(hit, np.cumsum([len(d) for h, d, _ in parts if h is not None]))
+    found = [(d, p) if h is None else (d[own := hits.pop(0)], p[own]) for h, d, p in parts]
     return _by_document(*map(np.concatenate, zip(*found, strict=True)))
 
 
