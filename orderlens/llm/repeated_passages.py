@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.text_buffers import Texts, Words, slices, split_words, window_hashes, window_starts, word_hashes
+from orderlens.llm.text_buffers import Texts, Words, mix, slices, split_words, window_hashes, window_starts, word_hashes
 
 WINDOW_WORDS = 50
 #: Words whose hashes a task holds at once.
@@ -166,6 +166,15 @@ def _hit_blocks(table: pa.Table) -> pa.Table:
     return _by_document(*map(np.concatenate, zip(*found, strict=True)))
 
 
+def _smallest_ahead(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` consecutive values."""
+    width = 1
+    while 2 * width <= size:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return np.minimum(values[:len(values) - size + width], values[size - width:])
+
+
 def _look_up(window: int, n_buckets: int, chunk_words: int):
     """Send every window that holds a hit block, for the smallest document of the chunk that has it."""
     size = (window + 1) // 2
@@ -174,7 +183,12 @@ def _look_up(window: int, n_buckets: int, chunk_words: int):
         for batch in batches:
             for rows, texts in slices(iter([batch.filter(pc.is_valid(batch.column("places")))])):
                 words = split_words(texts)
-                hashes = window_hashes(word_hashes(texts.data, words), window, seed=1)
+                of_words = word_hashes(texts.data, words)
+                hashes = window_hashes(of_words, window, seed=1)
+                if not len(hashes):
+                    continue
+                # Neighbouring windows mostly share their smallest part, so a passage stays in a few buckets.
+                parts = _smallest_ahead(window_hashes(of_words, size), window - size + 1)
                 hits = rows.column("places")
                 owner = np.repeat(np.arange(len(rows)), pc.list_value_length(hits).to_numpy(zero_copy_only=False))
                 at = words.first[owner] + hits.flatten().to_numpy(zero_copy_only=False)
@@ -183,16 +197,16 @@ def _look_up(window: int, n_buckets: int, chunk_words: int):
                 np.add.at(marks, at + 1, -1)
                 starts = np.flatnonzero((np.cumsum(marks)[:len(hashes)] > 0) & window_starts(words.first, window))
                 owner = np.searchsorted(words.first, starts, "right") - 1
-                yield hashes[starts], _ids(rows)[owner], (starts - words.first[owner]).astype(np.int32)
+                yield hashes[starts], _ids(rows)[owner], (starts - words.first[owner]).astype(np.int32), mix(parts[starts])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, docs, places in _chunks(windows(batches), chunk_words):
+        for hashes, docs, places, parts in _chunks(windows(batches), chunk_words):
             order, heads = _groups(hashes)
             smallest = np.empty(len(hashes), np.int64)
             smallest[order] = np.repeat(np.minimum.reduceat(docs[order], heads), np.diff(np.append(heads, len(order))))
             first = docs == smallest
             yield from _settled(docs[~first], places[~first], n_buckets)
-            buckets = ((hashes[first] >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int32)
+            buckets = (parts[first] % np.uint64(n_buckets)).astype(np.int32)
             yield from _packed(buckets, hashes[first], docs[first], places[first], n_buckets)
 
     return look_up
