@@ -33,6 +33,22 @@ def count_pct(num: Column | str, den: Column | str, digits: int = 2) -> Column:
     return F.when(d > 0, q / F.lit(float(scale)))
 
 
+def rounded_quotient(num: Column, den: Column | str, digits: int = 2, scale: int = 0) -> Column:
+    """``num / den`` rounded half away from zero once, exactly, as a double.
+
+    ``num`` is a decimal with at most ``scale`` digits after the point, ``den``
+    a positive whole number. NULL when either is NULL or ``den`` is 0.
+    """
+    whole = T.DecimalType(38, 0)
+    units = (num * F.lit(10 ** scale).cast("decimal(11,0)")).cast(whole)
+    d = _col(den).cast(whole)
+    # floor((2 * |num| * 10^digits + den) / (2 * den)), with num in units of 10^-scale.
+    y = (F.when(d > 0, d) * F.lit(2 * 10 ** scale).cast("decimal(11,0)")).cast(whole)
+    x = (F.abs(units) * F.lit(2 * 10 ** digits).cast("decimal(11,0)")).cast(whole) + y / 2
+    x = x.cast(whole)
+    return F.signum(units) * ((x - x % y).cast(whole) / y).cast("double") / F.lit(float(10 ** digits))
+
+
 def ratio(num: Column | str, den: Column | str) -> Column:
     """Unrounded ``num / den`` as double; NULL when ``den`` is 0 or NULL."""
     n, d = _col(num), _col(den)

@@ -19,9 +19,11 @@ from orderlens.functions.flags import (
     is_bad,
     is_business,
 )
-from orderlens.functions.numeric import count_pct, money, round_half_up
+from orderlens.functions.numeric import count_pct, money, round_half_up, rounded_quotient
 
 _DEC = "decimal(38,0)"
+#: Digits kept of an order whose score is a mean.
+SCORE_SCALE = 8
 
 
 def reviewed(delay: DataFrame) -> DataFrame:
@@ -108,14 +110,16 @@ def category_experience(category: DataFrame, delay: DataFrame) -> DataFrame:
     pairs = category.join(rated, "order_id")
     on_time, late = F.col("is_late") == 0, F.col("is_late") == 1
     bad = is_bad(F.col("review_score"))
+    # An order's score can be the mean of several reviews.
+    score = F.col("review_score").cast(f"decimal(12,{SCORE_SCALE})")
     return pairs.groupBy("category").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(on_time, 1)).alias("on_time_orders"),
         F.count(F.when(late, 1)).alias("late_orders"),
         F.count(F.when(on_time & bad, 1)).alias("on_time_bad"),
         F.count(F.when(late & bad, 1)).alias("late_bad"),
-        F.avg(F.when(on_time, F.col("review_score"))).alias("on_time_avg"),
-        F.avg(F.when(late, F.col("review_score"))).alias("late_avg"),
+        F.sum(F.when(on_time, score)).alias("on_time_sum"),
+        F.sum(F.when(late, score)).alias("late_sum"),
     )
 
 
@@ -125,6 +129,12 @@ def _rate_gap(bad1: Column, n1: Column, bad0: Column, n0: Column) -> tuple[Colum
     return num, n1.cast(_DEC) * n0.cast(_DEC)
 
 
+def _score_gap(exp_sum: str, exp_orders: str, other_sum: str, other_orders: str) -> Column:
+    """Difference of two mean scores, rounded once."""
+    num = F.col(exp_sum) * F.col(other_orders).cast("decimal(12,0)") - F.col(other_sum) * F.col(exp_orders).cast("decimal(12,0)")
+    return rounded_quotient(num, F.col(exp_orders).cast(_DEC) * F.col(other_orders).cast(_DEC), scale=SCORE_SCALE)
+
+
 def _risk_columns(exp: DataFrame) -> DataFrame:
     n0, n1 = F.col("on_time_orders"), F.col("late_orders")
     num, den = _rate_gap(F.col("late_bad"), n1, F.col("on_time_bad"), n0)
@@ -132,12 +142,12 @@ def _risk_columns(exp: DataFrame) -> DataFrame:
         "category",
         "on_time_orders",
         "late_orders",
-        round_half_up("on_time_avg").alias("on_time_score"),
-        round_half_up("late_avg").alias("late_score"),
-        round_half_up(F.col("on_time_avg") - F.col("late_avg")).alias("score_drop"),
-        F.round(num * 100 / den, 2).cast("double").alias("bad_lift_pp"),
+        rounded_quotient(F.col("on_time_sum"), n0, scale=SCORE_SCALE).alias("on_time_score"),
+        rounded_quotient(F.col("late_sum"), n1, scale=SCORE_SCALE).alias("late_score"),
+        _score_gap("on_time_sum", "on_time_orders", "late_sum", "late_orders").alias("score_drop"),
+        rounded_quotient(num * 100, den).alias("bad_lift_pp"),
         # late_orders x (br1 - br0) = num / n0
-        F.round(num / n0.cast(_DEC), 0).cast("double").alias("risk"),
+        rounded_quotient(num, n0, digits=0).alias("risk"),
     )
 
 
@@ -206,7 +216,7 @@ def category_score_gap(category: DataFrame, delay: DataFrame, min_orders: int =
     return exp.select(
         "category",
         "orders",
-        round_half_up(F.col("late_avg") - F.col("on_time_avg")).alias("score_gap"),
+        _score_gap("late_sum", "late_orders", "on_time_sum", "on_time_orders").alias("score_gap"),
     ).orderBy(F.col("score_gap").asc_nulls_last(), F.col("category").asc())
 
 
@@ -234,7 +244,7 @@ def state_delay_experience(delay: DataFrame) -> DataFrame:
         count_pct("late", "delivered").alias("late_pct"),
         count_pct("b0", "n0").alias("on_time_bad_pct"),
         count_pct("b1", "n1").alias("late_bad_pct"),
-        F.when(den != 0, F.round(num * 100 / den, 2).cast("double")).alias("bad_lift_pp"),
+        rounded_quotient(num * 100, den).alias("bad_lift_pp"),
     ).orderBy(F.col("customer_state").asc_nulls_last())
 
 

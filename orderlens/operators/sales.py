@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.flags import is_business
-from orderlens.functions.numeric import count_pct, money, round_half_up
+from orderlens.functions.numeric import count_pct, money, round_half_up, rounded_quotient
 
 
 def monthly_sales(facts: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def monthly_sales(facts: DataFrame) -> DataFrame:
         "orders",
         money("goods_gmv").alias("goods_gmv"),
         money("order_value").alias("order_value"),
-        round_half_up(F.col("order_value") / F.col("orders")).alias("avg_order_value"),
+        rounded_quotient(F.col("order_value"), "orders", scale=2).alias("avg_order_value"),
     )
 
 
@@ -44,7 +44,7 @@ def category_sales_top(orders: DataFrame, category_lines: DataFrame, k: int = 15
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("items"),
         F.sum("price").alias("goods_gmv"),
-        F.avg("price").alias("avg_price"),
+        F.count("price").alias("priced"),
     )
     return (
         agg.select(
@@ -52,7 +52,7 @@ def category_sales_top(orders: DataFrame, category_lines: DataFrame, k: int = 15
             "orders",
             "items",
             money("goods_gmv").alias("goods_gmv"),
-            round_half_up("avg_price").alias("avg_price"),
+            rounded_quotient(F.col("goods_gmv"), "priced", scale=2).alias("avg_price"),
         )
         .orderBy(F.col("goods_gmv").desc(), F.col("category").asc())
         .limit(k)
@@ -66,14 +66,14 @@ def state_sales(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("customer_unique_id").alias("customers"),
         F.sum("goods_gmv").alias("goods_gmv"),
-        F.avg("goods_gmv").alias("gmv_per_order"),
+        F.count("goods_gmv").alias("valued"),
     )
     return agg.select(
         "customer_state",
         "orders",
         "customers",
         money("goods_gmv").alias("goods_gmv"),
-        round_half_up("gmv_per_order").alias("gmv_per_order"),
+        rounded_quotient(F.col("goods_gmv"), "valued", scale=2).alias("gmv_per_order"),
     )
 
 
@@ -108,36 +108,3 @@ def score_distribution(reviews: DataFrame) -> DataFrame:
     """Review rows per score with percentage share of all review rows."""
     counts = reviews.groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"))
     return with_share(counts, "reviews").orderBy("review_score")
-
-
-MONTHLY_SALES_SQL = """
-SELECT purchase_month, COUNT(*) AS orders, CAST(SUM(goods_gmv) AS DOUBLE) AS goods_gmv,
-       CAST(SUM(order_value) AS DOUBLE) AS order_value,
-       ROUND(SUM(order_value) / COUNT(*), 2) AS avg_order_value
-FROM order_facts
-WHERE order_status NOT IN ('canceled', 'unavailable') AND goods_gmv IS NOT NULL
-GROUP BY purchase_month ORDER BY purchase_month"""
-
-CATEGORY_SALES_TOP_SQL = """
-SELECT category, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS items,
-       CAST(SUM(price) AS DOUBLE) AS goods_gmv, ROUND(AVG(price), 2) AS avg_price
-FROM order_item_detail
-WHERE order_status NOT IN ('canceled', 'unavailable') AND category IS NOT NULL
-GROUP BY category ORDER BY goods_gmv DESC, category LIMIT 15"""
-
-STATE_SALES_SQL = """
-SELECT customer_state, COUNT(*) AS orders, COUNT(DISTINCT customer_unique_id) AS customers,
-       CAST(SUM(goods_gmv) AS DOUBLE) AS goods_gmv, ROUND(AVG(goods_gmv), 2) AS gmv_per_order
-FROM order_facts WHERE order_status NOT IN ('canceled', 'unavailable')
-GROUP BY customer_state"""
-
-PAYMENT_TYPE_SUMMARY_SQL = """
-SELECT payment_type, COUNT(*) AS payments, COUNT(DISTINCT order_id) AS orders,
-       CAST(ROUND(SUM(payment_value), 2) AS DOUBLE) AS payment_value,
-       ROUND(AVG(payment_installments), 2) AS avg_installments
-FROM order_payments GROUP BY payment_type ORDER BY payment_value DESC"""
-
-SCORE_DISTRIBUTION_SQL = """
-SELECT review_score, COUNT(*) AS reviews,
-       ((COUNT(*) * 20000 + SUM(COUNT(*)) OVER ()) // (2 * SUM(COUNT(*)) OVER ())) / 100.0 AS share_pct
-FROM order_reviews GROUP BY review_score ORDER BY review_score"""

@@ -59,7 +59,7 @@ def two_proportion_ztest(delay: DataFrame) -> DataFrame:
     """Pooled two-sided z-test of on-time vs late bad-review rates (on time first)."""
     row = _sample_row(two_sample_counts(delay))
     n0, b0, n1, b1 = (F.col(c).cast("double") for c in ("n0", "bad0", "n1", "bad1"))
-    pooled = (b0 + b1) / (n0 + n1)
+    pooled = F.try_divide(b0 + b1, n0 + n1)
     se = F.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1))
     valid = (F.col("n0") > 0) & (F.col("n1") > 0) & (pooled > 0) & (pooled < 1)
     z = F.when(valid, (b0 / n0 - b1 / n1) / se)

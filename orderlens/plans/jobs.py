@@ -61,6 +61,9 @@ class StoredModel:
     layer: ModelLayer
 
 
+FILES_PER_MONTH = 8
+
+
 def store_model(spark: SparkSession, root: str, target: str) -> StoredModel:
     """Write ``order_facts`` (partitioned by purchase month) and ``order_category``.
 
@@ -71,7 +74,9 @@ def store_model(spark: SparkSession, root: str, target: str) -> StoredModel:
     """
     layer = model_layer(spark, root)
     facts_path, category_path = f"{target}/order_facts", f"{target}/order_category"
-    layer.facts.write.mode("overwrite").partitionBy("purchase_month").parquet(facts_path)
+    # A rebuild replaces all months, and a month's rows meet in a few tasks, so that it gets a few files.
+    by_month = layer.facts.repartition("purchase_month", F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_MONTH)))
+    by_month.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("purchase_month").parquet(facts_path)
     layer.category.write.mode("overwrite").parquet(category_path)
     stored = ModelLayer(
         layer.raw,
@@ -116,11 +121,16 @@ def build_model_layer(spark: SparkSession, root: str, target: str | None = None)
 
 # ---- BI exports ----------------------------------------------------------------
 
+#: Keep padding, and double the quotes inside a value.
+CSV_AS_IS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def _write_csv(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).csv(path)
+    df.write.mode("overwrite").options(**CSV_AS_IS).option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).csv(path)
     spark = df.sparkSession
     return (
         spark.read.schema(df.schema)
+        .options(**CSV_AS_IS)
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIMESTAMP_READ_FORMAT)
         .csv(path)

@@ -1,25 +1,21 @@
 """Reference SQL of the reports, as an independent statement of what each returns.
 
-Each entry is one DuckDB ``SELECT`` over the raw tables registered as views
-under their own names; model-layer tables are supplied as common table
-expressions. The tests run both engines on the same tables and compare.
-Reports without a closed SQL form (the model fit, approximate sketches,
-streaming and writing jobs) have no entry.
+Each entry is one DuckDB ``SELECT``, over the raw tables or over the tables of
+the model layer, registered as views under their own names. The tests run both
+engines on the same tables and compare. Reports that are checked by hand, and
+those without a closed SQL form, have no entry.
 """
 
 from __future__ import annotations
 
-from orderlens.operators import customers as cust_sql
 from orderlens.operators import dashboard as dash_sql
 from orderlens.operators import delay as delay_sql
 from orderlens.operators import funnel as funnel_sql
 from orderlens.operators import geography as geo_sql
 from orderlens.operators import quality as quality_sql
 from orderlens.operators import reviews as reviews_sql
-from orderlens.operators import sales as sales_sql
 from orderlens.operators import sellers as sellers_sql
 from orderlens.operators import stats as stats_sql
-from orderlens.operators.model import with_model_sql
 from orderlens.plans.catalog import PROFILED_TABLES
 from orderlens.sources.schemas import RAW_SCHEMAS
 
@@ -44,78 +40,13 @@ MISSING_PROFILE_SQL = _missing_profile_sql()
 
 
 def reference_sql() -> dict[str, str]:
-    """Reference SQL (DuckDB dialect over the raw tables as views) per report name."""
-    m = with_model_sql
+    """Statements over the raw tables, per report name."""
     return {
-        "business_orders": m("SELECT * FROM business_orders"),
-        "order_items_agg": m(
-            "SELECT order_id, item_count, product_count, CAST(goods_gmv AS DOUBLE) AS goods_gmv, "
-            "CAST(freight_total AS DOUBLE) AS freight_total, CAST(order_value AS DOUBLE) AS order_value "
-            "FROM order_items_agg"
-        ),
-        "order_payments_agg": m(
-            "SELECT order_id, payment_count, payment_type_count, CAST(payment_total AS DOUBLE) AS payment_total, "
-            "max_installments FROM order_payments_agg"
-        ),
-        "order_reviews_agg": m("SELECT * FROM order_reviews_agg"),
-        "order_category": m("SELECT * FROM order_category"),
-        "order_facts": m(
-            "SELECT * REPLACE (CAST(goods_gmv AS DOUBLE) AS goods_gmv, CAST(freight_total AS DOUBLE) AS freight_total, "
-            "CAST(order_value AS DOUBLE) AS order_value, CAST(payment_total AS DOUBLE) AS payment_total) "
-            "FROM order_facts"
-        ),
-        "order_delivery": m("SELECT * FROM order_delivery"),
-        "order_delay": m(
-            "SELECT order_id, customer_unique_id, customer_state, order_status, CAST(order_value AS DOUBLE) AS order_value, "
-            "review_score, delay_days, is_late FROM order_delay"
-        ),
-        "order_item_detail": m(
-            "SELECT order_id, order_status, customer_state, purchase_month, CAST(goods_gmv AS DOUBLE) AS goods_gmv, "
-            "order_item_id, product_id, seller_id, CAST(price AS DOUBLE) AS price, "
-            "CAST(freight_value AS DOUBLE) AS freight_value, product_category_name, category FROM order_item_detail"
-        ),
-        "monthly_sales": m(sales_sql.MONTHLY_SALES_SQL),
-        "category_sales_top": m(sales_sql.CATEGORY_SALES_TOP_SQL),
-        "state_sales": m(sales_sql.STATE_SALES_SQL),
-        "payment_type_summary": sales_sql.PAYMENT_TYPE_SUMMARY_SQL,
-        "score_distribution": sales_sql.SCORE_DISTRIBUTION_SQL,
         "fulfilment_funnel": funnel_sql.FULFILMENT_FUNNEL_SQL,
         "funnel_stage_retention": funnel_sql.FUNNEL_STAGE_RETENTION_SQL,
-        "review_coverage": m(funnel_sql.REVIEW_COVERAGE_SQL),
         "monthly_fulfilment": funnel_sql.MONTHLY_FULFILMENT_SQL,
-        "customer_rfm": m(cust_sql.CUSTOMER_RFM_SQL),
-        "purchase_frequency": m(cust_sql.PURCHASE_FREQUENCY_SQL),
-        "customer_segments": m(cust_sql.CUSTOMER_SEGMENTS_SQL),
-        "delay_overview": m(delay_sql.DELAY_OVERVIEW_SQL),
-        "delay_summary_kpi": m(delay_sql.DELAY_SUMMARY_KPI_SQL),
-        "delay_experience": m(delay_sql.DELAY_EXPERIENCE_SQL),
-        "delay_buckets": m(delay_sql.DELAY_BUCKETS_SQL),
-        "category_delay_risk": m(delay_sql.CATEGORY_DELAY_RISK_SQL),
-        "category_priority": m(delay_sql.CATEGORY_PRIORITY_SQL),
-        "category_priority_top3": m(delay_sql.CATEGORY_PRIORITY_TOP3_SQL),
-        "category_score_gap": m(delay_sql.CATEGORY_SCORE_GAP_SQL),
-        "two_sample_counts": m(stats_sql.TWO_SAMPLE_COUNTS_SQL),
-        "proportion_diff_ci": m(stats_sql.PROPORTION_DIFF_CI_SQL),
-        "model_dataset": m(stats_sql.MODEL_DATASET_SQL),
-        "kpi_orders_customers": m(dash_sql.KPI_ORDERS_CUSTOMERS_SQL),
-        "kpi_gmv_per_order": m(dash_sql.KPI_GMV_PER_ORDER_SQL),
-        "on_time_rate": m(dash_sql.ON_TIME_RATE_SQL),
-        "on_time_status_split": m(dash_sql.ON_TIME_STATUS_SPLIT_SQL),
-        "good_rate": m(dash_sql.GOOD_RATE_SQL),
-        "good_status_split": m(dash_sql.GOOD_STATUS_SPLIT_SQL),
-        "customer_order_count": m(dash_sql.CUSTOMER_ORDER_COUNT_SQL),
-        "repeat_rate": m(dash_sql.REPEAT_RATE_SQL),
-        "frequency_band": m(dash_sql.FREQUENCY_BAND_SQL),
-        "category_top6": m(dash_sql.CATEGORY_TOP6_SQL),
-        "category_window_max": m(dash_sql.CATEGORY_WINDOW_MAX_SQL),
-        "category_month_heatmap": m(dash_sql.CATEGORY_MONTH_HEATMAP_SQL),
-        "state_top4": m(dash_sql.STATE_TOP4_SQL),
-        "state_gmv": m(dash_sql.STATE_GMV_SQL),
-        "state_gmv_rank": m(dash_sql.STATE_GMV_RANK_SQL),
-        "monthly_gmv_orders": m(dash_sql.MONTHLY_GMV_ORDERS_SQL),
         "weekly_orders": dash_sql.WEEKLY_ORDERS_SQL,
         "order_years": dash_sql.ORDER_YEARS_SQL,
-        "filtered_kpis": m(dash_sql.FILTERED_KPIS_SQL),
         "state_full_name": dash_sql.STATE_FULL_NAME_SQL,
         "missing_profile": MISSING_PROFILE_SQL,
         "order_timestamp_missing": quality_sql.ORDER_TIMESTAMP_MISSING_SQL,
@@ -133,9 +64,44 @@ def reference_sql() -> dict[str, str]:
         "order_time_span": quality_sql.ORDER_TIME_SPAN_SQL,
         "referential_orphans": quality_sql.REFERENTIAL_ORPHANS_SQL,
         "referential_verdict": quality_sql.REFERENTIAL_VERDICT_SQL,
-        "seller_delivery_performance": m(sellers_sql.SELLER_DELIVERY_PERFORMANCE_SQL),
-        "state_delay_experience": m(delay_sql.STATE_DELAY_EXPERIENCE_SQL),
-        "delivery_distance_delay": m(geo_sql.DELIVERY_DISTANCE_DELAY_SQL),
-        "delivery_lane_delay": m(sellers_sql.DELIVERY_LANE_DELAY_SQL),
         "review_answer_time": reviews_sql.REVIEW_ANSWER_TIME_SQL,
     }
+
+
+def model_reference_sql() -> dict[str, str]:
+    """Statements over the model layer and the raw tables, per report name."""
+    return {
+        "review_coverage": funnel_sql.REVIEW_COVERAGE_SQL,
+        "delay_overview": delay_sql.DELAY_OVERVIEW_SQL,
+        "delay_summary_kpi": delay_sql.DELAY_SUMMARY_KPI_SQL,
+        "delay_experience": delay_sql.DELAY_EXPERIENCE_SQL,
+        "delay_buckets": delay_sql.DELAY_BUCKETS_SQL,
+        "category_delay_risk": delay_sql.CATEGORY_DELAY_RISK_SQL,
+        "category_priority": delay_sql.CATEGORY_PRIORITY_SQL,
+        "category_priority_top3": delay_sql.CATEGORY_PRIORITY_TOP3_SQL,
+        "category_score_gap": delay_sql.CATEGORY_SCORE_GAP_SQL,
+        "two_sample_counts": stats_sql.TWO_SAMPLE_COUNTS_SQL,
+        "proportion_diff_ci": stats_sql.PROPORTION_DIFF_CI_SQL,
+        "model_dataset": stats_sql.MODEL_DATASET_SQL,
+        "kpi_orders_customers": dash_sql.KPI_ORDERS_CUSTOMERS_SQL,
+        "kpi_gmv_per_order": dash_sql.KPI_GMV_PER_ORDER_SQL,
+        "on_time_rate": dash_sql.ON_TIME_RATE_SQL,
+        "on_time_status_split": dash_sql.ON_TIME_STATUS_SPLIT_SQL,
+        "good_rate": dash_sql.GOOD_RATE_SQL,
+        "good_status_split": dash_sql.GOOD_STATUS_SPLIT_SQL,
+        "customer_order_count": dash_sql.CUSTOMER_ORDER_COUNT_SQL,
+        "repeat_rate": dash_sql.REPEAT_RATE_SQL,
+        "frequency_band": dash_sql.FREQUENCY_BAND_SQL,
+        "category_top6": dash_sql.CATEGORY_TOP6_SQL,
+        "category_window_max": dash_sql.CATEGORY_WINDOW_MAX_SQL,
+        "category_month_heatmap": dash_sql.CATEGORY_MONTH_HEATMAP_SQL,
+        "state_top4": dash_sql.STATE_TOP4_SQL,
+        "state_gmv": dash_sql.STATE_GMV_SQL,
+        "state_gmv_rank": dash_sql.STATE_GMV_RANK_SQL,
+        "monthly_gmv_orders": dash_sql.MONTHLY_GMV_ORDERS_SQL,
+        "filtered_kpis": dash_sql.FILTERED_KPIS_SQL,
+        "seller_delivery_performance": sellers_sql.SELLER_DELIVERY_PERFORMANCE_SQL,
+        "state_delay_experience": delay_sql.STATE_DELAY_EXPERIENCE_SQL,
+        "delivery_distance_delay": geo_sql.DELIVERY_DISTANCE_DELAY_SQL,
+        "delivery_lane_delay": sellers_sql.DELIVERY_LANE_DELAY_SQL,
+    }

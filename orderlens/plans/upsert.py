@@ -43,16 +43,15 @@ def current_order_facts(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def latest_per_order(batch: DataFrame) -> DataFrame:
-    """One row per order id from a batch: the most advanced version of the order.
+    """One row per order id from a batch: the one with the highest ``arrival``.
 
-    ``max`` over a struct led by the delivery, carrier and approval timestamps
-    and the status (a NULL field sorts lowest) picks the most advanced row and
-    aggregates partially before the shuffle.
+    ``max`` over a struct led by the arrival aggregates partially before the
+    shuffle. Rows that arrived together are told apart by their values, so the
+    choice does not depend on the order in which they are read.
     """
-    keys = ["order_delivered_customer_date", "order_delivered_carrier_date", "order_approved_at", "order_status"]
-    rest = [c for c in batch.columns if c != "order_id"]
-    packed = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)], F.struct(*rest).alias("_row"))
-    return batch.groupBy("order_id").agg(F.max(packed).alias("_m")).select("order_id", "_m._row.*")
+    rest = [c for c in batch.columns if c not in ("order_id", "arrival")]
+    packed = F.struct("arrival", F.struct(*rest).alias("row"))
+    return batch.groupBy("order_id").agg(F.max(packed).alias("latest")).select("order_id", "latest.row.*")
 
 
 def facts_for_orders(orders: DataFrame, raw: RawTables) -> DataFrame:
@@ -70,11 +69,13 @@ def facts_for_orders(orders: DataFrame, raw: RawTables) -> DataFrame:
 def merge_order_batch(spark: SparkSession, store: str, batch: DataFrame, raw: RawTables) -> str:
     """Merge a batch of raw order rows into the store; returns the new snapshot path.
 
+    ``arrival`` numbers the batch's rows as they arrived; the latest row of an order counts.
+
     Existing orders of the batch are replaced, new ones inserted, all other
     orders kept as they are.
     """
     versions = committed_versions(spark, store)
-    latest = latest_per_order(batch.select(*raw.orders.columns))
+    latest = latest_per_order(batch.select(*raw.orders.columns, "arrival"))
     rebuilt = facts_for_orders(latest, raw)
     if versions:
         previous = spark.read.parquet(_snapshot_path(store, versions[-1])).select(*rebuilt.columns)

@@ -25,6 +25,10 @@ def _with_fields(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.Str
     return T.StructType(schema.fields + [T.StructField(name, dtype) for name, dtype in fields])
 
 
+#: Where a row stood: rows arrive by the time of their file, then by its name and their place in it.
+ARRIVAL = T.StructType([T.StructField("time", T.TimestampType()), T.StructField("file", T.StringType()), T.StructField("row", T.LongType())])
+
+
 def rejection_reason(orders: DataFrame) -> Column:
     """Why a raw order row is invalid, or NULL for a valid row (first failing rule)."""
     purchase = F.col("order_purchase_timestamp")
@@ -40,7 +44,7 @@ def rejection_reason(orders: DataFrame) -> Column:
 
 def _handler(run: StreamRun):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", rejection_reason(batch)).withColumn(SEQ, F.monotonically_increasing_id())
+        tagged = batch.withColumn("reason", rejection_reason(batch))
         tagged.persist()
         write_batch(tagged.filter(F.col("reason").isNull()).drop("reason"), run.sink("orders"), batch_id)
         write_batch(tagged.filter(F.col("reason").isNotNull()), run.sink("quarantine"), batch_id)
@@ -53,14 +57,17 @@ def start_order_ingest(spark: SparkSession, source: str, work: str, max_files_pe
                        available_now: bool = True):
     """Start the ingest query over order files under ``source``; state lives in ``work``."""
     run = StreamRun(work)
-    return start(read_stream(spark, source, "shop_orders", max_files_per_trigger), run, _handler(run),
+    rows = read_stream(spark, source, "shop_orders", max_files_per_trigger).select("*", F.struct(
+        F.col("_metadata.file_modification_time").alias("time"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.row_index").alias("row")).alias(SEQ))
+    return start(rows, run, _handler(run),
                  available_now=available_now)
 
 
 def ingested_orders(spark: SparkSession, work: str) -> DataFrame:
     """Latest row per order id over good and quarantined rows, with the quarantine flag."""
     run = StreamRun(work)
-    seq = _with_fields(SHOP_ORDERS, (SEQ, T.LongType()))
+    seq = _with_fields(SHOP_ORDERS, (SEQ, ARRIVAL))
     good = read_batches(spark, run.sink("orders"), seq).withColumn("quarantined", F.lit(False))
     bad = read_batches(spark, run.sink("quarantine"), _with_fields(seq, ("reason", T.StringType()))).drop(
         "reason").withColumn(
@@ -71,7 +78,7 @@ def ingested_orders(spark: SparkSession, work: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, work: str) -> DataFrame:
-    schema = _with_fields(SHOP_ORDERS, (SEQ, T.LongType()), ("reason", T.StringType()))
+    schema = _with_fields(SHOP_ORDERS, (SEQ, ARRIVAL), ("reason", T.StringType()))
     return read_batches(spark, StreamRun(work).sink("quarantine"), schema)
 
 

@@ -5,22 +5,44 @@ from __future__ import annotations
 import datetime
 import math
 import os
+import re
+import tempfile
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 
+from orderlens.plans.catalog import model_layer
+from orderlens.plans.reference_sql import model_reference_sql, reference_sql
 from orderlens.sources.raw import RAW_TABLE_NAMES
 
 
-def duck(sql: str, root: str) -> pd.DataFrame:
+def duck(sql: str, root: str, more: dict[str, str] | None = None) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLE_NAMES:
-        path = os.path.join(root, f"{name}.parquet")
+    for name, path in ({n: os.path.join(root, f"{n}.parquet") for n in RAW_TABLE_NAMES} | (more or {})).items():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
 
+def expected_frame(spark, name: str, root: str) -> pd.DataFrame:
+    """DuckDB's answer to a report's statement; the tables of the model layer come from Spark."""
+    over_model = model_reference_sql()
+    if name not in over_model:
+        return duck(reference_sql()[name], root)
+    layer = model_layer(spark, root)
+    tables = {
+        "business_orders": layer.business_orders, "order_items_agg": layer.items_agg, "order_payments_agg": layer.payments_agg,
+        "order_reviews_agg": layer.reviews_agg, "order_category": layer.category, "order_facts": layer.facts,
+        "order_delivery": layer.delivery, "order_delay": layer.delay, "order_item_detail": layer.item_detail,
+    }
+    folder, sql = tempfile.mkdtemp(prefix="orderlens-model-"), over_model[name]
+    needed = [t for t in tables if re.search(rf"\b{t}\b", sql)]
+    for table in needed:
+        pq.write_table(tables[table].toArrow(), os.path.join(folder, f"{table}.parquet"))
+    return duck(sql, root, {t: os.path.join(folder, f"{t}.parquet") for t in needed})
+
+
 def spark_frame(df) -> pd.DataFrame:
     rows = df.collect()
     return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 from edge_tables import write_edge_tables
-from frames import assert_same, duck, spark_frame
+from frames import assert_same, expected_frame, spark_frame
 
 from orderlens.plans import catalog, jobs
-from orderlens.plans.reference_sql import reference_sql
+from orderlens.plans.reference_sql import model_reference_sql, reference_sql
 
 
 @pytest.fixture(scope="module")
@@ -107,10 +107,10 @@ def test_state_names(spark, edge_root):
     assert got == {"SP": "Sao Paulo", "RJ": "Rio de Janeiro", "MG": "Minas Gerais", "XX": None, None: None}
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(reference_sql() | model_reference_sql()))
 def test_reference_sql_on_edge_tables(spark, edge_root, name):
     actual = spark_frame(getattr(catalog, name)(spark, edge_root))
-    expected = duck(reference_sql()[name], edge_root)
+    expected = expected_frame(spark, name, edge_root)
     assert_same(actual, expected, ordered=name == "category_score_gap")
 
 

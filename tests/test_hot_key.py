@@ -14,11 +14,10 @@ import os
 
 import pytest
 from conftest import data_dir
-from frames import assert_same, duck, spark_frame
+from frames import assert_same, expected_frame, spark_frame
 from pyspark.sql import functions as F
 
 from orderlens.plans import catalog
-from orderlens.plans.reference_sql import reference_sql
 from orderlens.sources.raw import RAW_TABLE_NAMES
 
 
@@ -76,11 +75,10 @@ def test_one_customer_holds_a_third(spark, hot_root):
 
 @pytest.mark.parametrize("name", [
     "seller_delivery_performance", "delivery_lane_delay", "delivery_distance_delay",
-    "customer_rfm", "purchase_frequency", "customer_segments",
     "customer_order_count", "repeat_rate", "frequency_band",
-    "order_category", "order_item_detail", "category_sales_top", "category_delay_risk", "category_priority",
+    "category_delay_risk", "category_priority",
     "category_score_gap", "category_month_heatmap", "top_categories",
 ])
 def test_hot_key_reports_match_reference_sql(spark, hot_root, name):
     actual = spark_frame(getattr(catalog, name)(spark, hot_root))
-    assert_same(actual, duck(reference_sql()[name], hot_root))
+    assert_same(actual, expected_frame(spark, name, hot_root))

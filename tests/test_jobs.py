@@ -84,3 +84,18 @@ def test_analysis_query_pack(spark, root):
     assert len({p for p, _ in got}) == 4
     buckets = packs.filter("query = 'delay_buckets'").orderBy("row_no").collect()
     assert buckets[0].row_json.startswith('{"bucket":"on_time"')
+
+
+def test_a_rebuild_drops_months_that_are_gone(spark, scratch):
+    import pyarrow.parquet as pq
+    from edge_tables import write_edge_tables
+
+    from orderlens.plans import jobs
+
+    root, target = write_edge_tables(f"{scratch}/tables"), f"{scratch}/model"
+    before = jobs.build_model_layer(spark, root, target).first().order_facts_rows
+    orders = spark.read.parquet(f"{root}/shop_orders.parquet").where("order_id < 'o05'")
+    kept = orders.count()
+    fewer = write_edge_tables(f"{scratch}/fewer")
+    pq.write_table(orders.toArrow(), f"{fewer}/shop_orders.parquet")
+    assert jobs.build_model_layer(spark, fewer, target).first().order_facts_rows == kept < before

@@ -3,6 +3,7 @@ re-runs of a micro-batch, and equality with the batch reports."""
 
 from __future__ import annotations
 
+import time
 import os
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans import catalog
 from orderlens.sources.raw import read_table
+from orderlens.sources.schemas import SHOP_ORDERS
 from orderlens.streaming import common, delivery_kpi, late_alerts, order_ingest, review_aggregates
 
 
@@ -134,3 +136,20 @@ def test_batch_writer_is_idempotent(spark, scratch):
     common.write_batch(df, sink, 7)  # a restarted micro-batch writes again under its id
     from pyspark.sql.types import LongType, StructField, StructType
     assert common.read_batches(spark, sink, StructType([StructField("x", LongType())])).count() == 5
+
+
+def test_latest_row_comes_from_the_later_file(spark, scratch):
+    # Made-up orders: a small older file and a large newer one, read in one micro-batch.
+    def rows(n, status):
+        times = [F.lit(None).cast(f.dataType).alias(f.name) for f in SHOP_ORDERS.fields[4:]]
+        return spark.range(n).select(
+            F.format_string("o%05d", "id").alias("order_id"), F.lit("c").alias("customer_id"), F.lit(status).alias("order_status"),
+            F.lit("2018-01-01").cast("timestamp_ntz").alias("order_purchase_timestamp"), *times).coalesce(1)
+
+    source = f"{scratch}/orders"
+    rows(3, "shipped").write.parquet(source)
+    time.sleep(1.1)
+    rows(20000, "canceled").write.mode("append").parquet(source)
+    order_ingest.start_order_ingest(spark, source, f"{scratch}/work").awaitTermination()
+    found = {r.order_id: r.order_status for r in order_ingest.ingested_orders(spark, f"{scratch}/work").where("order_id < 'o00003'").collect()}
+    assert found == {"o00000": "canceled", "o00001": "canceled", "o00002": "canceled"}
