@@ -1,10 +1,9 @@
 """Remove chunks of lines that repeat across the corpus.
 
-A text is cut into chunks of lines where a rolling hash over the line hashes
-says so. The cuts depend on nearby lines only, so a passage gets the same
-chunks wherever it stands. Chunks whose hash occurs more than once are compared
-byte by byte with the first one, and equal ones are removed. All steps are
-built-in SQL functions.
+Every run of ``MIN_LINES`` lines is a chunk, at each line of a text, so a
+repeated passage is found from its first line to its last wherever it stands.
+Chunks whose hash occurs more than once are compared byte by byte, and all but
+the first of equal ones are removed. All steps are built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -14,58 +13,54 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.checkpoints import checkpointed
 
-#: A cut falls before one line in this many, on average.
-LINES_PER_CHUNK = 4
 MIN_LINES = 2
 
 
-def _chunks(docs: DataFrame, lines_per_chunk: int, min_lines: int) -> DataFrame:
-    """(doc_id, start, size, hash) of every chunk of ``min_lines`` lines or more."""
-    hashed = docs.select("doc_id", F.transform(F.split("text", "\n", -1), lambda line: F.xxhash64(line)).alias("h"))
-    # The rolling hash covers two lines: a cut before line i depends on the lines i-2 and i-1.
-    cut = hashed.select("doc_id", "h", F.expr(f"""
-        filter(sequence(0, size(h)), i ->
-          i = 0 or i = size(h) or (i > 1 and pmod(xxhash64(get(h, i - 2), get(h, i - 1)), {lines_per_chunk}) = 0))""").alias("cuts"))
-    return cut.select("doc_id", F.explode(F.expr(f"""
-        filter(
-          transform(slice(cuts, 1, size(cuts) - 1), (start, k) -> named_struct(
-            'start', start, 'size', cuts[k + 1] - start, 'hash', xxhash64(slice(h, start + 1, cuts[k + 1] - start)))),
-          c -> c.size >= {min_lines})""")).alias("c")).select("doc_id", "c.*")
+def _chunk(start, min_lines: int) -> F.Column:
+    return F.concat_ws("\n", *(F.get("lines", start + k) for k in range(min_lines)))
 
 
-def repeated_lines(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, min_lines: int = MIN_LINES) -> DataFrame:
+def _chunks(docs: DataFrame, min_lines: int) -> DataFrame:
+    """(doc_id, start, hash) of every ``min_lines`` lines in a row that are not all blank."""
+    return (
+        docs.select("doc_id", F.split("text", "\n", -1).alias("lines")).where(F.size("lines") >= min_lines)
+        .select("doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("lines") - min_lines), lambda i: _chunk(i, min_lines))).alias("start", "chunk"))
+        .where(F.col("chunk").rlike(r"[^ \t-\r]"))
+        .select("doc_id", "start", F.xxhash64("chunk").alias("hash")))
+
+
+def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """(doc_id, gone): numbers of the lines in repeated chunks, for each document that has any."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = _chunks(docs, lines_per_chunk, min_lines)
+    found = _chunks(docs, min_lines)
     often = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1")
-    alike = found.join(often, "hash").select("doc_id", "start", "size", "hash", "first")
-    # The text of each such chunk, cut from its document once.
-    wanted = alike.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "hash", "first")).alias("wanted"))
-    cut = checkpointed(
-        docs.join(wanted, "doc_id").select("doc_id", F.split("text", "\n", -1).alias("lines"), "wanted")
-        .select("doc_id", F.explode(F.transform("wanted", lambda c: F.struct(
-            c["start"].alias("start"), c["size"].alias("size"), c["hash"].alias("hash"), c["first"].alias("first"),
-            F.array_join(F.slice("lines", c["start"] + 1, c["size"]), "\n").alias("chunk")))).alias("c"))
-        .select("doc_id", "c.*").where(F.col("chunk").rlike(r"[^ \t-\r]")))
-    is_first = F.struct("doc_id", "start") == F.col("first")
-    firsts = cut.where(is_first).select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
+    alike = checkpointed(found.join(often, "hash").select("doc_id", "start", "hash", "first"))
+    # The text of each such chunk, cut from its document; a hash that stands for several texts proves nothing.
+    wanted = alike.groupBy("doc_id").agg(F.collect_list(F.struct("start", "hash")).alias("wanted"))
+    mixed = (
+        docs.join(wanted, "doc_id").select(F.split("text", "\n", -1).alias("lines"), "wanted")
+        .select(F.explode(F.transform("wanted", lambda c: F.struct(c["hash"].alias("hash"), _chunk(c["start"], min_lines).alias("chunk")))).alias("c"))
+        .groupBy("c.hash").agg(F.min("c.chunk").alias("low"), F.max("c.chunk").alias("high")).where("low < high").select("hash"))
+    # Chunks that overlap the first one are no copies of it.
+    is_copy = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + min_lines)
     return (
-        cut.where(~is_first).join(firsts, "hash").where(F.col("chunk") == F.col("original"))
-        .groupBy("doc_id").agg(F.flatten(F.collect_set(F.expr("sequence(start, start + size - 1)"))).alias("gone")))
+        # Two texts share a 64-bit hash so rarely that ``mixed`` is empty or tiny at any size.
+        alike.where(is_copy).join(F.broadcast(mixed), "hash", "left_anti")
+        .groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.expr(f"sequence(start, start + {min_lines - 1})")))).alias("gone")))
 
 
-def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, min_lines: int = MIN_LINES) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """All columns of the documents with ``text`` without repeated chunks, ``n_lines`` before and ``n_removed`` lines.
 
-    Of equal chunks the one in the smallest ``doc_id`` (then the first in the
-    text) stays. Chunks of blank lines only are left alone. A text that is
-    removed whole becomes empty.
+    A line goes if it stands in ``min_lines`` lines in a row that occur before,
+    in a smaller ``doc_id`` or further up in the text. Chunks of blank lines
+    only are left alone. A text that is removed whole becomes empty.
 
     A null text stays null with no lines, an empty one has one line. Documents
     must have unique ids; rows with equal ids are taken as one text when chunks
     are compared. Columns named like the two counts are replaced.
     """
-    gone = repeated_lines(docs, lines_per_chunk, min_lines).select(F.col("doc_id").alias("gone_from"), "gone")
+    gone = repeated_lines(docs, min_lines).select(F.col("doc_id").alias("gone_from"), "gone")
     lines = F.split("text", "\n", -1)
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     marked = docs.join(gone, docs["doc_id"] == gone["gone_from"], "left")

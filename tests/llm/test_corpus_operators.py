@@ -118,6 +118,28 @@ def test_repeated_lines(spark):
     assert found[2].n_removed > 20 and found[2].text.startswith("other") and found[2].text.endswith("last")
 
 
+def test_short_repeated_passages_go_whole(spark):
+    rng = random.Random(3)
+    passages = [[f"passage {n} line {k}" for k in range(n)] for n in (2, 3, 4, 5, 6)]
+    split = [[f"own {doc} {k}" for k in range(rng.randint(0, 5))] for doc in range(60)]
+    for doc, lines in enumerate(split):
+        at = rng.randint(0, len(lines))
+        lines[at:at] = passages[doc % 5]
+    split += [["again"] * 5, ["\t", "", "\t", ""], ["passage 6 line 3", "alone"]]
+    first, expected = {}, {}
+    for doc, lines in enumerate(split):
+        gone = set()
+        for k in range(len(lines) - 1):
+            before = first.setdefault((lines[k], lines[k + 1]), (doc, k))
+            if (before[0] < doc or before[1] + 2 <= k) and (lines[k] + lines[k + 1]).strip():
+                gone |= {k, k + 1}
+        expected[doc] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    assert all(expected[doc][1] == doc % 5 + 2 for doc in range(5, 60))
+    docs = spark.createDataFrame([(doc, "\n".join(lines)) for doc, lines in enumerate(split)], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_chunks.remove_repeated_chunks(docs.repartition(3)).collect()}
+    assert found == expected
+
+
 def test_secrets():
     automaton = secret_scan.keyword_automaton()
     text = 'é password = "hunter22" token: abc AKIA' + "Q" * 16 + " " + "0af" * 8
