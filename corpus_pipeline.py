@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import benchmark_overlap, language_id, line_chunks, near_duplicates, source_mixture
+from orderlens.llm.document_ids import document_id
 from orderlens.session import new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach."""
-    return language_id.keep_known_languages(docs, language_id.learn_filter(docs))
+    """Documents in a language that the labelled ones teach; those without an id get one for the later stages."""
+    kept = language_id.keep_known_languages(docs, language_id.learn_filter(docs))
+    return kept.withColumn("doc_id", document_id(kept))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

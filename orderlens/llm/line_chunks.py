@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.checkpoints import checkpointed
+from orderlens.llm.document_ids import document_id
 
 MIN_LINES = 2
 
@@ -31,7 +32,7 @@ def _chunks(docs: DataFrame, min_lines: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """(doc_id, gone): numbers of the lines in repeated chunks, for each document that has any."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(document_id(docs).alias("doc_id"), "text")
     found = _chunks(docs, min_lines)
     often = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).where("n > 1")
     alike = checkpointed(found.join(often, "hash").select("doc_id", "start", "hash", "first"))
@@ -58,12 +59,13 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
 
     A null text stays null with no lines, an empty one has one line. Documents
     must have unique ids; rows with equal ids are taken as one text when chunks
-    are compared. Columns named like the two counts are replaced.
+    are compared. Rows without an id come after those with one, equal texts
+    among them as one. Columns named like the two counts are replaced.
     """
     gone = repeated_lines(docs, min_lines).select(F.col("doc_id").alias("gone_from"), "gone")
     lines = F.split("text", "\n", -1)
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    marked = docs.join(gone, docs["doc_id"] == gone["gone_from"], "left")
+    marked = docs.join(gone, document_id(docs) == gone["gone_from"], "left")
     left = F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone["gone"]), lambda i: F.get(lines, i)), "\n")
     return marked.select(

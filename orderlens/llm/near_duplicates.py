@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.checkpoints import checkpointed
+from orderlens.llm.document_ids import document_id
 from orderlens.llm.text_buffers import LOWER, WORD_BASE, Texts, mix, range_hashes, slices, split_words, texts_of, window_starts, word_hashes
 
 SHINGLE_WORDS = 5
@@ -162,9 +163,10 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = SIMILARITY_PERCEN
 
     Null, empty and wordless texts have no shingles, are linked with nothing
     and are kept. Rows with equal ``doc_id`` are taken as one document in links
-    and answered row by row. An empty table gives no rows; other columns are ignored.
+    and answered row by row. A row without an id gets the one that
+    ``document_id`` gives it, also in the result. An empty table gives no rows; other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(document_id(docs).alias("doc_id"), "text")
     sketches = checkpointed(texts.mapInArrow(_sketches, SKETCHES))
     bits = [f"bits_{k}" for k in range(SKETCH_WORDS)]
     filled = sketches.where("n_shingles > 0")

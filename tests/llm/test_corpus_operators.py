@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -140,6 +141,28 @@ def test_short_repeated_passages_go_whole(spark):
     assert found == expected
 
 
+def test_rows_without_an_id_take_no_group_with_them(spark):
+    shared = "one two three four five six\nseven eight nine"
+    rows = [(None, shared), (7, shared), (8, shared), (None, "only here and nowhere\nelse at all"), (None, "only here and nowhere\nelse at all"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.component_id, r.kept) for r in found if r.doc_id in (7, 8)) == [(7, False), (7, True)]
+    assert all(r.doc_id is not None and r.kept is not None for r in found)
+    assert sorted(r.kept for r in found if r.doc_id not in (7, 8)) == [False, True, True, True]
+    left = line_chunks.remove_repeated_chunks(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, "")] * 2 + [(0, rows[3][1])] * 2 + [(7, shared), (8, "")]
+
+
+def test_documents_without_an_id_pass_the_stages(spark, scratch):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet")
+    without = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))
+    without.write.parquet(f"{scratch}/documents.parquet")
+    spark.read.parquet(data_dir("sf0.001") + "/benchmark.parquet").write.parquet(f"{scratch}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, scratch)
+    assert mixed.where("doc_id is null").count() == 0
+    assert mixed.where("doc_id >= 1L << 62").count() > 0
+
+
 def test_secrets():
     automaton = secret_scan.keyword_automaton()
     text = 'é password = "hunter22" token: abc AKIA' + "Q" * 16 + " " + "0af" * 8
