@@ -2,8 +2,9 @@
 
 Documents are counted by source and exact length. For each source the counts
 alone decide how many documents of each length to take: whole copies first, an
-even part of every length next, and a bounded knapsack over lengths for what
-remains of the budget. Seeded hashes then choose the documents.
+even part of every length next, where what one length cannot use goes to the
+next longer one, and a bounded knapsack over lengths for what then remains of
+the budget, less than the longest document. Seeded hashes then choose the documents.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ TOTAL_SHARE = 1.5
 MAX_COPIES = 2
 SEED = 17
 
-#: Budgets up to this many words are fitted exactly; larger rests are first reduced by the longest documents.
-KNAPSACK_WORDS = 1 << 16
 #: Hash buckets that spread the choice among equally long documents of one source over tasks.
 BUCKETS = 4096
 
@@ -57,22 +56,24 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     taken = np.zeros(len(lengths), np.int64)
     if budget <= 0:
         return taken
-    taken[:] = [int(n) * budget // total for n in counts]
-    rest = budget - int((lengths * taken).sum())
-    for k in np.argsort(-lengths):
-        if rest <= KNAPSACK_WORDS:
-            break
-        if lengths[k]:
-            more = min(int(counts[k] - taken[k]), rest // int(lengths[k]))
-            taken[k] += more
-            rest -= more * int(lengths[k])
-    if rest > KNAPSACK_WORDS:
-        return taken
+    order = np.argsort(lengths, kind="stable")
+    # Words due so far, times ``total``: always less than one document of the length just dealt with.
+    due = 0
+    for k in order:
+        length, n = int(lengths[k]), int(counts[k])
+        if length:
+            taken[k], due = divmod(due + n * length * budget, length * total)
+        else:
+            taken[k] = n * budget // total
+    rest = due // total
     # reached[s]: the chunk (length, copies) that first made the sum s.
     reached = np.full(rest + 1, -1, np.int64)
     reached[0] = 0
     chunks = [(-1, 0)]
-    for k in np.flatnonzero((lengths > 0) & (lengths <= rest) & (counts > taken)):
+    # Long ones first: few documents then fill the rest.
+    for k in order[::-1]:
+        if not 0 < lengths[k] <= rest or reached[rest] >= 0:
+            continue
         left, copies = min(int(counts[k] - taken[k]), rest // int(lengths[k])), 1
         while left and reached[rest] < 0:
             copies = min(copies, left)

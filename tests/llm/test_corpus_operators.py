@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -186,6 +187,18 @@ def test_mixture_comes_near_its_targets(docs):
     assert sorted(rows) == sorted(source_mixture.mix_sources(docs).collect())
 
 
+def test_mixture_takes_an_even_part_of_all_lengths():
+    lengths = np.random.default_rng(1).permutation(np.arange(1, 3001))
+    for counts in (np.ones(3000, np.int64), lengths % 3 + 1):
+        for part in (0.1, 0.5, 0.9):
+            words = lengths * counts
+            budget = int(words.sum() * part)
+            taken = source_mixture.fit_counts(lengths, counts, budget)
+            assert (taken >= 0).all() and (taken <= counts).all() and (taken * lengths).sum() == budget
+            for some in (lengths <= 1000, lengths > 2700):
+                assert abs((taken * lengths)[some].sum() / words[some].sum() - part) < 0.03
+
+
 def test_held_out_language(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
     held_out = language_id.is_held_out(4, 2)
