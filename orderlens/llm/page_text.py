@@ -1,28 +1,30 @@
-"""Main text of web pages by wrapper induction over pages of the same host.
-
-Pages of one host share a template. A few pages per host are aligned by simple
-tree matching: nodes that match with the same text on every page are template,
-slots whose text varies are content. The wrapper of a host is the path of the
-smallest element that holds most of the varying text. It is then applied to
-every page of the host; a page that does not have that element, or whose host
-has one page, is treated by the same rule on its own.
+"""Main text of web pages by the template that pages of the same host share.
+
+Pages of one host and layout share a template. Every text of a page is known
+by the path of elements above it; over all pages of a host, texts that stand at
+the same path on nearly every page with that layout are template, and what
+varies is content. All varying texts of a page are returned in page order. If
+the page marks its article and most of the varying text is in it, the rest is
+left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Pages aligned per host. A bound on the sample a wrapper is learned from; the wrapper is applied to all pages.
-PAGES_PER_HOST = 4
-#: Elements compared per page while aligning; larger pages are aligned by their first elements.
-ALIGNED_CHILDREN = 60
+from orderlens.llm.checkpoints import checkpointed
+
+#: A text is template if this part of the pages that have its path have it there.
+TEMPLATE_SHARE = 0.9
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {
@@ -30,6 +32,8 @@ BLOCKS = {
     "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend", "li", "main", "nav", "ol", "p", "pre", "section",
     "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+#: Blocks that hold text rather than other blocks; they do not tell layouts apart.
+TEXT_BLOCKS = {"blockquote", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "li", "ol", "p", "pre", "table", "ul"}
 #: Elements that never hold article text.
 SILENT = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "input", "menu", "nav", "noscript", "object", "script", "select",
@@ -47,7 +51,12 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 SPACE = re.compile(r"\s+")
 WORD = re.compile(r"[a-z]+")
 
-WRAPPER = T.StructType([T.StructField("host", T.StringType()), T.StructField("wrapper", T.StringType())])
+PLACES = T.StructType([
+    T.StructField("site", T.LongType()),
+    T.StructField("place", T.LongType()),
+    T.StructField("node", T.LongType()),
+    T.StructField("page", T.LongType()),
+])
 TEXT = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -119,24 +128,31 @@ def parse(html: str) -> Node:
     return builder.root
 
 
-def blocks(root: Node) -> list[str]:
+class Block(NamedTuple):
+    text: str
+    path: str
+    in_article: bool
+
+
+def blocks(root: Node) -> list[Block]:
     """Texts of the blocks below ``root`` in page order, without silent elements; white space is one space."""
     found, inline = [], []
+    # Open elements: what is left of their parts, whether they are blocks, and the path and article of their text.
+    stack = [(iter(root.parts), True, "", False)]
 
     def close():
         text = SPACE.sub(" ", "".join(inline)).strip()
         if text:
-            found.append(text)
+            found.append(Block(text, *stack[-1][2:]))
         inline.clear()
 
-    stack = [iter(root.parts)]
-    ends = [True]
     while stack:
-        part = next(stack[-1], None)
+        parts, ends, path, in_article = stack[-1]
+        part = next(parts, None)
         if part is None:
-            stack.pop()
-            if ends.pop():
+            if ends:
                 close()
+            stack.pop()
         elif isinstance(part, str):
             inline.append(part)
         elif part.tag == "br":
@@ -145,99 +161,57 @@ def blocks(root: Node) -> list[str]:
             block = part.tag in BLOCKS
             if block:
                 close()
-            stack.append(iter(part.parts))
-            ends.append(block)
+                path = f"{path}/{part.label}"
+            stack.append((iter(part.parts), block, path, in_article or part.tag in ("article", "main")))
     return found
 
 
-def simple_tree_matching(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Largest number of nodes matched in order at equal depth, and the matched pairs of children of the roots."""
-    if a.label != b.label:
-        return 0, []
-    left, right = a.children()[:ALIGNED_CHILDREN], b.children()[:ALIGNED_CHILDREN]
-    table = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    scores = {}
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            scores[i, j] = score = simple_tree_matching(x, y)[0] if x.label == y.label else 0
-            table[i][j] = max(table[i - 1][j], table[i][j - 1], table[i - 1][j - 1] + score)
-    i, j, pairs = len(left), len(right), []
-    while i and j:
-        if scores[i, j] and table[i][j] == table[i - 1][j - 1] + scores[i, j]:
-            pairs.append((left[i - 1], right[j - 1]))
-            i, j = i - 1, j - 1
-        elif table[i][j] == table[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return 1 + table[-1][-1], pairs[::-1]
-
-
-def skeleton(node: Node, depth: int = 0) -> Node:
-    """The page down to the elements that hold blocks, with each one's text as its only text."""
-    out = Node(node.tag)
-    out.label, out.silent = node.label, node.silent
-    inner = [x for x in node.children() if not x.silent and x.tag in BLOCKS]
-    if depth < 12 and any(x.tag not in ("p", "li", "tr", "h1", "h2", "h3", "h4", "h5", "h6", "hr") for x in inner):
-        out.parts = [skeleton(x, depth + 1) for x in inner]
-    own = " ".join(blocks(node))
-    out.parts.append(own)
-    return out
-
-
-def _varying(node: Node, others: list[Node]) -> int:
-    """Characters of ``node`` whose text differs from the matched nodes of other pages."""
-    return 0 if others and all(x.parts[-1] == node.parts[-1] for x in others) else len(node.parts[-1])
-
-
-def induce(pages: list[str]) -> str:
-    """The path of the element that holds most of the text which varies between the pages."""
-    trees = [skeleton(parse(html)) for html in pages]
-    node, others, path = trees[0], trees[1:], []
-    while True:
-        matched: dict[int, list[Node]] = {}
-        for other in others:
-            for mine, theirs in simple_tree_matching(node, other)[1]:
-                matched.setdefault(id(mine), []).append(theirs)
-        weighed = [(_varying(x, matched.get(id(x), [])), x) for x in node.children()]
-        total = sum(size for size, _ in weighed)
-        size, best = max(weighed, key=lambda x: x[0], default=(0, None))
-        if node.tag in ("article", "main") or not total or 2 * size <= total:
-            return "/".join(path)
-        path.append(best.label)
-        node, others = best, matched.get(id(best), [])
-
-
-def _at(root: Node, path: str) -> list[Node]:
-    """All elements at the path; the last step must exist, other steps may match several elements."""
+def layout(root: Node) -> str:
+    """The kinds of containers in the body, whatever their number and order."""
     level = [root]
-    for label in path.split("/") if path else []:
-        level = [x for node in level for x in node.children() if x.label == label]
-    return level
+    for tag in ("html", "body"):
+        level = [x for node in level for x in node.children() if x.tag == tag] or level
+    return " ".join(sorted({x.label for node in level for x in node.children() if x.tag in BLOCKS - TEXT_BLOCKS and not x.silent}))
+
 
+def _key(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
-def main_text(html: str, wrapper: str | None) -> str:
+
+def places(root: Node, found: list[Block]) -> list[tuple[int, int]]:
+    """Keys of each block's path within the layout of its page, and of its text there."""
+    kind = layout(root)
+    return [(_key(kind, x.path), _key(kind, x.path, x.text)) for x in found]
+
+
+def main_text(html: str, template: list[int] | None) -> str:
+    """The text of a page without the nodes of its host's template; a page of nothing else is returned whole."""
     root = parse(html)
-    found: list[str] = []
-    for path in (wrapper, None):
-        if path is None:
-            path = induce([html])
-        for node in _at(root, path):
-            found += blocks(node)
-        if found:
-            break
-    return "\n".join(found)
-
-
-def _induce_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = blocks(root)
+    if template:
+        constant = set(template)
+        found = [x for x, (_, node) in zip(found, places(root, found), strict=True) if node not in constant] or found
+    inside = [x for x in found if x.in_article]
+    if 2 * sum(len(x.text) for x in inside) > sum(len(x.text) for x in found):
+        found = inside
+    return "\n".join(x.text for x in found)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wrappers = [induce([x for x in pages if x is not None]) for pages in batch.column("pages").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(wrappers, pa.string())], names=WRAPPER.names)
+        rows = []
+        for site, page, html in zip(*(batch.column(c).to_pylist() for c in ("site", "page", "html")), strict=True):
+            root = parse(html)
+            pairs = set(places(root, blocks(root)))
+            # A row without a node counts the page for the place.
+            rows += [(site, place, node, page) for place, node in pairs] + [(site, place, None, page) for place in {x for x, _ in pairs}]
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=PLACES.names)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(html.as_py() or "", wrapper.as_py()) for html, wrapper in zip(batch.column("html"), batch.column("wrapper"), strict=True)]
+        texts = [main_text(html.as_py() or "", template.as_py()) for html, template in zip(batch.column("html"), batch.column("template"), strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
             names=TEXT.names)
@@ -247,38 +221,44 @@ def host_of(url) -> F.Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def host_wrappers(pages: DataFrame, per_host: int = PAGES_PER_HOST) -> DataFrame:
-    """(host, wrapper) of every host with at least two different pages.
+def _site(url) -> F.Column:
+    """A hash of the host, null without one."""
+    return F.when(host_of(url) != "", F.xxhash64(host_of(url)))
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(site, template): the constant nodes of every host that has any, counted over all its pages.
 
-    Each host's pages are dealt into ``per_host`` slots by their hash and the
-    smallest hash of each slot is taken, which aggregates before the shuffle
-    and gives a host of any size a sample of the same size.
+    A node is constant only if two different pages have it; copies of one page prove nothing.
     """
-    order = F.xxhash64("html")
-    sample = (
-        pages.where(F.length("html") > 0)
-        .select(host_of(F.col("url")).alias("host"), F.pmod(order, F.lit(per_host)).alias("slot"), order.alias("at"), "html")
-        .groupBy("host", "slot").agg(F.min_by("html", "at").alias("html")))
+    found = (
+        pages.select(_site(F.col("url")).alias("site"), F.xxhash64("html").alias("page"), "html")
+        .where(F.col("site").isNotNull() & (F.length("html") > 0)).mapInArrow(_places, PLACES))
+    counts = checkpointed(
+        found.groupBy("site", "place", "node").agg(F.count(F.lit(1)).alias("n"), F.min("page").alias("low"), F.max("page").alias("high"))
+        .where("low < high").select("site", "place", "node", "n"))
+    pages_of = counts.where("node is null").select("site", "place", F.col("n").alias("n_pages"))
     return (
-        sample.groupBy("host").agg(F.sort_array(F.collect_list("html")).alias("pages"))
-        .where((F.size("pages") > 1) & F.col("host").isNotNull())
-        .mapInArrow(_induce_hosts, WRAPPER))
+        counts.where("node is not null").join(pages_of, ["site", "place"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages"))
+        .groupBy("site").agg(F.collect_list("node").alias("template")))
 
 
-def extract_main_text(pages: DataFrame, per_host: int = PAGES_PER_HOST) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: ``page_id``, ``url``, ``text`` and its length in code points.
 
     Blocks are joined by a line feed, white space inside a block is one space,
     character references are decoded. Menus, headers and footers of the page,
-    side bars, notices, adverts, forms, scripts and reader comments are left
-    out; nothing else is.
+    side bars, notices, adverts, forms, scripts, reader comments and texts that
+    the pages of the host share are left out, and what stands outside the
+    article of a page that marks it; nothing else is.
 
     Null or empty markup gives an empty text. A null or relative url has no
     host; such pages are treated one by one. Repeated rows are answered row by
     row; other columns are ignored.
     """
     pages = pages.select("page_id", "url", "html")
-    wrappers = host_wrappers(pages, per_host)
+    # Written first: Spark splits the pages of a large host over tasks only if the join deals both sides itself.
+    templates = checkpointed(host_templates(pages))
     return (
-        pages.withColumn("host", host_of(F.col("url"))).join(wrappers, "host", "left")
-        .select("page_id", "url", "html", "wrapper").mapInArrow(_extract, TEXT))
+        pages.withColumn("site", _site(F.col("url"))).join(templates, "site", "left")
+        .select("page_id", "url", "html", "template").mapInArrow(_extract, TEXT))

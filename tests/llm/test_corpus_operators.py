@@ -213,6 +213,22 @@ def test_page_text():
     assert page_text.main_text("", None) == ""
 
 
+def test_page_text_without_an_article_element(spark):
+    # Made-up pages of two layouts on one host, with more elements than a usual page.
+    def page(k):
+        links = "".join(f"<div>Topic {n}</div>" for n in range(70))
+        own = f"<h1>Title {k}</h1><p>Dominant text {k} {'long ' * 50}</p><p>Written for all</p><ul><li>Item {k}</li><li>Other {k}</li></ul>"
+        if k % 2:
+            return f"<html><body>{links}<div class=text>{own}</div><div>All rights reserved</div></body></html>"
+        return f"<html><body><section><div>Front</div>{own}</section><div>Imprint</div></body></html>"
+
+    rows = [(k, f"http://one.example/{k}", page(k)) for k in range(12)] + [(12, None, page(2)), (13, "http://two.example/", page(2))]
+    found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k in range(12):
+        assert found[k].split("\n") == [f"Title {k}", f"Dominant text {k} {'long ' * 50}".strip(), f"Item {k}", f"Other {k}"]
+    assert found[12] == found[13] and found[12].startswith("Front\nTitle 2\n") and found[12].endswith("Other 2\nImprint")
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert repeated_passages.remove_repeated_passages(none).count() == 0
