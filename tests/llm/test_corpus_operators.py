@@ -229,6 +229,16 @@ def test_page_text_without_an_article_element(spark):
     assert found[12] == found[13] and found[12].startswith("Front\nTitle 2\n") and found[12].endswith("Other 2\nImprint")
 
 
+def test_page_template_of_long_pages_in_many_layouts(spark):
+    # Made-up pages: six layouts on one host, each with long constant texts behind many short ones.
+    def page(k):
+        rows = "".join(f"<div>{n}</div>" for n in range(80)) + "".join(f"<div>Terms {k % 6} {n} {'legal ' * 40}</div>" for n in range(5))
+        return f"<html><body><div class=kind{k % 6}>{rows}<p>Story {k}</p></div></body></html>"
+
+    pages = spark.createDataFrame([(k, "http://one.example/", page(k)) for k in range(30)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()} == {k: f"Story {k}" for k in range(30)}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert repeated_passages.remove_repeated_passages(none).count() == 0
