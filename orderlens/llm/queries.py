@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables ``documents``, ``benchmark`` and ``pages`` below a folder."""
+"""The corpus operators applied to the tables ``documents``, ``benchmark``, ``pages`` and ``embeddings`` below a folder."""
 
 from __future__ import annotations
 
@@ -12,9 +12,11 @@ from orderlens.llm import (
     line_chunks,
     near_duplicates,
     page_text,
+    pivot_index,
     quality_rules,
     repeated_passages,
     secret_scan,
+    source_divergence,
     source_mixture,
 )
 
@@ -75,3 +77,13 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = _table(spark, root, "documents"), language_id.is_held_out(7, 2)
     scored = context_mixing.score(docs, context_mixing.train(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language, and the words that set each source apart."""
+    return source_divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return pivot_index.near_duplicate_vectors(_table(spark, root, "embeddings"))
