@@ -37,13 +37,6 @@ PIVOT_CHOICE, PIVOT_COSINE = 3, 0.6
 BLOCK_VECTORS = 1024
 TASK_POSTINGS = 16384
 
-POSTINGS = T.StructType([
-    T.StructField("node", T.LongType()),
-    T.StructField("copies", T.LongType()),
-    T.StructField("label", T.StringType()),
-    T.StructField("embedding", T.ArrayType(T.DoubleType())),
-    T.StructField("pivots", T.ArrayType(T.IntegerType())),
-])
 FOUND = T.StructType([T.StructField("node", T.LongType()), T.StructField("n_links", T.LongType()), T.StructField("group", T.LongType())])
 
 
@@ -75,7 +68,7 @@ def pivots_for(pivots: dict[int, np.ndarray], length: int) -> np.ndarray:
 
 
 def _vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return column.values.to_numpy(zero_copy_only=False).astype(float), column.offsets.to_numpy()
 
 
 def _nearest(pivots: dict[int, np.ndarray]):
@@ -91,7 +84,7 @@ def _nearest(pivots: dict[int, np.ndarray]):
                 described[rows] = np.argsort(-similar, axis=1, kind="stable")[:, :NEAREST_PIVOTS]
             at = np.arange(len(batch) + 1, dtype=np.int32) * NEAREST_PIVOTS
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in POSTINGS.names[:-1]), pa.ListArray.from_arrays(pa.array(at), pa.array(described.ravel()))], names=POSTINGS.names)
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(at), pa.array(described.ravel()))], names=[*batch.schema.names, "pivots"])
 
     return nearest
 
@@ -163,13 +156,14 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     ``vec_id`` gets one from a hash of its vector, above all usual ids, also in
     the result. An empty table gives no rows; other columns are ignored.
     """
-    values = F.col("embedding").cast("array<double>")
+    values = F.col("embedding")
     own_id = F.xxhash64(values, "label").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     usable = (
         F.col("label").isNotNull() & values.isNotNull() & F.exists(values, lambda x: x != 0)
         & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    # Two hashes tell different vectors apart; adding 0.0 makes -0.0 equal to 0.0.
-    plain = F.transform(values, lambda x: x + F.lit(0.0))
+    number = vectors.schema["embedding"].dataType.elementType
+    # Two hashes tell different vectors apart; adding 0 makes -0.0 equal to 0.0.
+    plain = F.transform(values, lambda x: x + F.lit(0).cast(number))
     rows = checkpointed(vectors.select(
         F.coalesce(F.col("vec_id").cast("long"), own_id).alias("vec_id"), F.col("label").cast("string").alias("label"),
         F.when(F.coalesce(usable, F.lit(False)), plain).alias("embedding"),
@@ -183,11 +177,12 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     n = one_each.count()
     n_pivots = int(min(max(2 * n ** 0.5, PIVOTS[0]), PIVOTS[1]))
     sample = one_each.orderBy("copy_a", "node").limit(PIVOT_CHOICE * n_pivots).select("embedding").collect()
-    described = one_each.drop("copy_a").mapInArrow(_nearest(choose_pivots([r.embedding for r in sample], n_pivots)), POSTINGS)
+    one_each = one_each.drop("copy_a")
+    described = checkpointed(one_each.mapInArrow(
+        _nearest(choose_pivots([r.embedding for r in sample], n_pivots)), T.StructType([*one_each.schema, T.StructField("pivots", T.ArrayType(T.IntegerType()))])))
     read = NEAREST_PIVOTS - SHARED_PIVOTS + 1
     postings = described.withColumn("pivot", F.explode(F.slice(F.array_sort("pivots"), 1, read))).withColumn(
-        "list", F.xxhash64("label", "pivot", F.size("embedding")))
-    postings = checkpointed(postings.drop("label"))
+        "list", F.xxhash64("label", "pivot", F.size("embedding"))).drop("label")
 
     long_lists = postings.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks")).where("blocks > 1")
     last = F.coalesce("blocks", F.lit(1)) - 1
