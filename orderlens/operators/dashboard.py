@@ -341,6 +341,57 @@ def filtered_kpis(facts: DataFrame, year: int | None = None, state: str | None =
     )
 
 
+def dashboard_selections(facts: DataFrame) -> DataFrame:
+    """The headline KPIs of :func:`filtered_kpis` for every choice of year and state, totals included.
+
+    ``all_years`` and ``all_states`` mark what is not chosen; orders without a state
+    form a state of their own. Orders are counted once per customer, year and
+    state; every further step works on those counts. A customer counts once in each
+    selection that has an order of theirs, with all their orders ever.
+    """
+    year = F.year("order_purchase_timestamp")
+    measures = ["orders", "goods_gmv", "delivered", "on_time", "reviewed", "good"]
+    cells = facts.groupBy("customer_unique_id", year.alias("purchase_year"), "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("goods_gmv").alias("goods_gmv"), F.count("order_delivered_customer_date").alias("delivered"),
+        F.count(F.when(F.col("is_late") == 0, 1)).alias("on_time"), F.count("review_score").alias("reviewed"),
+        F.count(F.when(F.col("review_score") >= GOOD_SCORE_MIN, 1)).alias("good"))
+
+    def selections(year: Column, state: Column) -> Column:
+        """The four selections that an order belongs to."""
+        none_year, none_state = F.lit(None).cast("int"), F.lit(None).cast("string")
+        return F.array(*[
+            F.struct(F.lit(years).alias("all_years"), (none_year if years else year).alias("purchase_year"),
+                     F.lit(states).alias("all_states"), (none_state if states else state).alias("customer_state"))
+            for years in (True, False) for states in (True, False)])
+
+    totals = cells.groupBy("purchase_year", "customer_state").agg(*(F.sum(m).alias(m) for m in measures)).select(
+        F.explode(selections(F.col("purchase_year"), F.col("customer_state"))).alias("s"), *measures)
+    people = cells.where("customer_unique_id is not null").groupBy("customer_unique_id").agg(
+        F.sum("orders").alias("lifetime"), F.collect_set(F.struct("purchase_year", "customer_state")).alias("cells"))
+    chosen = F.array_distinct(F.flatten(F.transform("cells", lambda c: selections(c["purchase_year"], c["customer_state"]))))
+    customers = people.select(F.explode(chosen).alias("s"), "lifetime").groupBy("s").agg(
+        F.count(F.lit(1)).alias("customers"), F.count(F.when(F.col("lifetime") >= 2, 1)).alias("repeat_customers"))
+    both = totals.unionByName(customers, allowMissingColumns=True).groupBy("s").agg(
+        *(F.sum(m).alias(m) for m in measures), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("customers", "repeat_customers")))
+    return both.select(
+        "s.*", "orders", "customers", money("goods_gmv").alias("goods_gmv"),
+        F.when(F.col("goods_gmv").isNotNull(), ratio("goods_gmv", "orders")).alias("gmv_per_order"),
+        ratio("on_time", "delivered").alias("on_time_rate"), ratio("good", "reviewed").alias("good_rate"),
+        ratio("repeat_customers", "customers").alias("repeat_rate"))
+
+
+DASHBOARD_SELECTIONS_SQL = """
+WITH life AS (SELECT customer_unique_id, COUNT(*) AS n FROM order_facts WHERE customer_unique_id IS NOT NULL GROUP BY 1),
+f AS (SELECT f.*, year(order_purchase_timestamp) AS y, l.n FROM order_facts f LEFT JOIN life l ON l.customer_unique_id = f.customer_unique_id)
+SELECT GROUPING(y) = 1 AS all_years, CAST(y AS INTEGER) AS purchase_year, GROUPING(customer_state) = 1 AS all_states, customer_state,
+       COUNT(*) AS orders, COUNT(DISTINCT customer_unique_id) AS customers, CAST(SUM(goods_gmv) AS DOUBLE) AS goods_gmv,
+       CAST(SUM(goods_gmv) AS DOUBLE) / COUNT(*) AS gmv_per_order,
+       COUNT(CASE WHEN is_late = 0 THEN 1 END) * 1.0::DOUBLE / NULLIF(COUNT(is_late), 0) AS on_time_rate,
+       COUNT(CASE WHEN review_score >= 4 THEN 1 END) * 1.0::DOUBLE / NULLIF(COUNT(review_score), 0) AS good_rate,
+       COUNT(DISTINCT CASE WHEN n >= 2 THEN customer_unique_id END) * 1.0::DOUBLE / NULLIF(COUNT(DISTINCT customer_unique_id), 0) AS repeat_rate
+FROM f GROUP BY CUBE (y, customer_state)"""
+
+
 def state_full_name(customers: DataFrame) -> DataFrame:
     """Distinct customer states with full name (exact codes only) and country."""
     return (

@@ -22,8 +22,8 @@ from orderlens.functions.flags import (
 from orderlens.functions.numeric import count_pct, money, round_half_up, rounded_quotient
 
 _DEC = "decimal(38,0)"
-#: Digits kept of an order whose score is a mean.
-SCORE_SCALE = 8
+#: Order scores are added up in this part of a point, which any number of reviews up to 20 divides.
+SCORE_UNIT = 232_792_560
 
 
 def reviewed(delay: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def delay_buckets(delay: DataFrame, edges: tuple[int, ...] = DEFAULT_DELAY_EDGES
 
 
 def category_experience(category: DataFrame, delay: DataFrame) -> DataFrame:
-    """Per category: on-time / late reviewed orders, bad counts and mean scores per side.
+    """Per category: on-time / late reviewed orders, bad counts and sums of scores (in units) per side.
 
     Only three columns of ``order_delay`` travel through the join; the bridge
     and the delay rows are both keyed by ``order_id``.
@@ -110,8 +110,8 @@ def category_experience(category: DataFrame, delay: DataFrame) -> DataFrame:
     pairs = category.join(rated, "order_id")
     on_time, late = F.col("is_late") == 0, F.col("is_late") == 1
     bad = is_bad(F.col("review_score"))
-    # An order's score can be the mean of several reviews.
-    score = F.col("review_score").cast(f"decimal(12,{SCORE_SCALE})")
+    # An order's score can be the mean of several reviews; whole units keep ties exact.
+    score = F.round(F.col("review_score") * SCORE_UNIT).cast("decimal(12,0)")
     return pairs.groupBy("category").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(on_time, 1)).alias("on_time_orders"),
@@ -131,8 +131,12 @@ def _rate_gap(bad1: Column, n1: Column, bad0: Column, n0: Column) -> tuple[Colum
 
 def _score_gap(exp_sum: str, exp_orders: str, other_sum: str, other_orders: str) -> Column:
     """Difference of two mean scores, rounded once."""
-    num = F.col(exp_sum) * F.col(other_orders).cast("decimal(12,0)") - F.col(other_sum) * F.col(exp_orders).cast("decimal(12,0)")
-    return rounded_quotient(num, F.col(exp_orders).cast(_DEC) * F.col(other_orders).cast(_DEC), scale=SCORE_SCALE)
+    n, m = (F.col(c).cast("decimal(12,0)") for c in (exp_orders, other_orders))
+    return rounded_quotient((F.col(exp_sum) * m - F.col(other_sum) * n).cast(_DEC), n * m * F.lit(SCORE_UNIT).cast("decimal(10,0)"))
+
+
+def _mean_score(total: str, orders: Column) -> Column:
+    return rounded_quotient(F.col(total), orders.cast("decimal(12,0)") * F.lit(SCORE_UNIT).cast("decimal(10,0)"))
 
 
 def _risk_columns(exp: DataFrame) -> DataFrame:
@@ -142,8 +146,8 @@ def _risk_columns(exp: DataFrame) -> DataFrame:
         "category",
         "on_time_orders",
         "late_orders",
-        rounded_quotient(F.col("on_time_sum"), n0, scale=SCORE_SCALE).alias("on_time_score"),
-        rounded_quotient(F.col("late_sum"), n1, scale=SCORE_SCALE).alias("late_score"),
+        _mean_score("on_time_sum", n0).alias("on_time_score"),
+        _mean_score("late_sum", n1).alias("late_score"),
         _score_gap("on_time_sum", "on_time_orders", "late_sum", "late_orders").alias("score_drop"),
         rounded_quotient(num * 100, den).alias("bad_lift_pp"),
         # late_orders x (br1 - br0) = num / n0

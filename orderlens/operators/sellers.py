@@ -65,6 +65,17 @@ SELECT l.seller_id, se.seller_state, l.lines, CAST(l.goods_gmv AS DOUBLE) AS goo
 FROM l LEFT JOIN p ON p.seller_id = l.seller_id LEFT JOIN sellers se ON se.seller_id = l.seller_id"""
 
 
+def order_lanes(items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Distinct ``(order_id, seller_state)`` of all lines; lines of unknown sellers come from a NULL state."""
+    states = sellers.groupBy("seller_id").agg(F.max("seller_state").alias("seller_state"))
+    return (
+        items.select("order_id", "seller_id").distinct()
+        .join(states, "seller_id", "left")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+
+
 def delivery_lane_delay(items: DataFrame, delay: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per (seller state, customer state) lane: delivered orders, late %, delivery days, bad-review %.
 
@@ -74,14 +85,7 @@ def delivery_lane_delay(items: DataFrame, delay: DataFrame, sellers: DataFrame)
     pairs are shuffled on both columns, so a state holding a large share of
     sellers is spread before the per-lane aggregate combines map-side.
     """
-    states = sellers.groupBy("seller_id").agg(F.max("seller_state").alias("seller_state"))
-    lanes = (
-        items.select("order_id", "seller_id").distinct()
-        .join(states, "seller_id", "left")
-        .select("order_id", "seller_state")
-        .distinct()
-    )
-    rows = lanes.join(
+    rows = order_lanes(items, sellers).join(
         delay.select("order_id", "customer_state", "is_late", "actual_delivery_days", "review_score"), "order_id"
     )
     per_lane = rows.groupBy("seller_state", "customer_state").agg(

@@ -217,6 +217,34 @@ def adjusted_rates(fit: GlmFit) -> DataFrame:
     )
 
 
+def late_effect_within_sellers(delay: DataFrame, items: DataFrame) -> DataFrame:
+    """Odds ratio of a bad review for late orders, compared only within the same seller and purchase month.
+
+    One row: groups with both late and on-time orders, their orders, the crude
+    odds ratio, and the Mantel-Haenszel one, which adds up the groups. Orders of
+    several sellers are left out. A ratio is NULL if its denominator is 0.
+    """
+    single = items.groupBy("order_id").agg(F.min("seller_id").alias("seller_id"), F.max("seller_id").alias("other")).where("seller_id = other")
+    late, bad = F.col("is_late") == 1, is_bad(F.col("review_score"))
+    cells = {"a": late & bad, "b": late & ~bad, "c": ~late & bad, "d": ~late & ~bad}
+    groups = reviewed(delay).join(single, "order_id").groupBy("seller_id", "purchase_month").agg(
+        *(F.count(F.when(cell, 1)).cast("double").alias(name) for name, cell in cells.items())
+    ).where("a + b > 0 and c + d > 0").withColumn("n", F.expr("a + b + c + d"))
+    return groups.agg(
+        F.count(F.lit(1)).alias("groups"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orders"),
+        F.expr("try_divide(sum(a) * sum(d), sum(b) * sum(c))").alias("crude_odds_ratio"),
+        F.expr("try_divide(sum(a * d / n), sum(b * c / n))").alias("odds_ratio"))
+
+
+LATE_EFFECT_WITHIN_SELLERS_SQL = """
+WITH s AS (SELECT order_id, MIN(seller_id) AS seller_id FROM order_items GROUP BY order_id HAVING COUNT(DISTINCT seller_id) = 1),
+g AS (SELECT s.seller_id, d.purchase_month, COUNT(*) * 1.0::DOUBLE AS n, SUM((is_late = 1 AND review_score <= 2)::INT)::DOUBLE AS a,
+             SUM((is_late = 1 AND review_score > 2)::INT)::DOUBLE AS b, SUM((is_late = 0 AND review_score <= 2)::INT)::DOUBLE AS c,
+             SUM((is_late = 0 AND review_score > 2)::INT)::DOUBLE AS d
+      FROM order_delay d JOIN s ON s.order_id = d.order_id WHERE review_score IS NOT NULL GROUP BY ALL HAVING MAX(is_late) > MIN(is_late))
+SELECT COUNT(*) AS groups, COALESCE(SUM(n), 0)::BIGINT AS orders, SUM(a) * SUM(d) / NULLIF(SUM(b) * SUM(c), 0) AS crude_odds_ratio,
+       SUM(a * d / n) / NULLIF(SUM(b * c / n), 0) AS odds_ratio FROM g"""
+
 TWO_SAMPLE_COUNTS_SQL = """
 SELECT is_late, COUNT(*) AS orders, COUNT(CASE WHEN review_score <= 2 THEN 1 END) AS bad_orders
 FROM order_delay WHERE review_score IS NOT NULL GROUP BY is_late ORDER BY is_late"""

@@ -8,6 +8,8 @@ is converted from exact decimals to double only here, on output.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.numeric import decimals_to_double
@@ -16,6 +18,7 @@ from orderlens.operators import dashboard as dash
 from orderlens.operators import delay as dl
 from orderlens.operators import funnel as fn
 from orderlens.operators import geography as geo
+from orderlens.operators import promises as prom
 from orderlens.operators import quality as qa
 from orderlens.operators import reviews as rv
 from orderlens.operators import sales
@@ -144,6 +147,11 @@ def customer_segments_approx(spark: SparkSession, root: str) -> DataFrame:
     return cust.customer_segments_approx(customer_rfm(spark, root))
 
 
+def late_first_order_return(spark: SparkSession, root: str, window_days: int = 180) -> DataFrame:
+    raw = RawTables(spark, root)
+    return cust.late_first_order_return(raw.orders, raw.customers, window_days)
+
+
 # ---- delay -------------------------------------------------------------------
 
 def delay_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -214,42 +222,42 @@ def adjusted_rates(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- dashboard ---------------------------------------------------------------
 
-def kpi_orders_customers(spark: SparkSession, root: str) -> DataFrame:
-    return dash.kpi_orders_customers(model_layer(spark, root).facts)
+def kpi_orders_customers(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
+    return dash.kpi_orders_customers(model_layer(spark, root).facts, year, state)
 
 
-def kpi_gmv_per_order(spark: SparkSession, root: str) -> DataFrame:
-    return dash.kpi_gmv_per_order(model_layer(spark, root).facts)
+def kpi_gmv_per_order(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
+    return dash.kpi_gmv_per_order(model_layer(spark, root).facts, year, state)
 
 
-def on_time_rate(spark: SparkSession, root: str) -> DataFrame:
-    return dash.on_time_rate(model_layer(spark, root).facts)
+def on_time_rate(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
+    return dash.on_time_rate(model_layer(spark, root).facts, year, state)
 
 
-def on_time_status_split(spark: SparkSession, root: str) -> DataFrame:
+def on_time_status_split(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
     m = model_layer(spark, root)
-    return dash.on_time_status_split(m.facts, m.category)
+    return dash.on_time_status_split(m.facts, m.category, year, state)
 
 
-def good_rate(spark: SparkSession, root: str) -> DataFrame:
-    return dash.good_rate(model_layer(spark, root).facts)
+def good_rate(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
+    return dash.good_rate(model_layer(spark, root).facts, year, state)
 
 
-def good_status_split(spark: SparkSession, root: str) -> DataFrame:
+def good_status_split(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
     m = model_layer(spark, root)
-    return dash.good_status_split(m.facts, m.category)
+    return dash.good_status_split(m.facts, m.category, year, state)
 
 
 def customer_order_count(spark: SparkSession, root: str) -> DataFrame:
     return dash.customer_order_count(model_layer(spark, root).facts)
 
 
-def repeat_rate(spark: SparkSession, root: str) -> DataFrame:
-    return dash.repeat_rate(model_layer(spark, root).facts)
+def repeat_rate(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
+    return dash.repeat_rate(model_layer(spark, root).facts, year, state)
 
 
-def frequency_band(spark: SparkSession, root: str) -> DataFrame:
-    return dash.frequency_band(model_layer(spark, root).facts)
+def frequency_band(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
+    return dash.frequency_band(model_layer(spark, root).facts, year, state)
 
 
 def _amounts(m: ModelLayer) -> DataFrame:
@@ -261,34 +269,34 @@ def category_top6(spark: SparkSession, root: str) -> DataFrame:
     return dash.category_top6(m.facts, _amounts(m))
 
 
-def category_window_max(spark: SparkSession, root: str) -> DataFrame:
+def category_window_max(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
     m = model_layer(spark, root)
-    return dash.category_window_max(m.facts, _amounts(m))
+    return dash.category_window_max(m.facts, _amounts(m), year, state)
 
 
-def category_month_heatmap(spark: SparkSession, root: str) -> DataFrame:
+def category_month_heatmap(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
     m = model_layer(spark, root)
-    return dash.category_month_heatmap(m.facts, _amounts(m))
+    return dash.category_month_heatmap(m.facts, _amounts(m), year, state)
 
 
 def state_top4(spark: SparkSession, root: str) -> DataFrame:
     return dash.state_top4(model_layer(spark, root).facts)
 
 
-def state_gmv(spark: SparkSession, root: str) -> DataFrame:
-    return dash.state_gmv(model_layer(spark, root).facts)
+def state_gmv(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    return dash.state_gmv(model_layer(spark, root).facts, year)
 
 
 def state_gmv_rank(spark: SparkSession, root: str) -> DataFrame:
     return dash.state_gmv_rank(model_layer(spark, root).facts)
 
 
-def monthly_gmv_orders(spark: SparkSession, root: str) -> DataFrame:
-    return dash.monthly_gmv_orders(model_layer(spark, root).facts)
+def monthly_gmv_orders(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    return dash.monthly_gmv_orders(model_layer(spark, root).facts, state)
 
 
-def weekly_orders(spark: SparkSession, root: str) -> DataFrame:
-    return dash.weekly_orders(model_layer(spark, root).facts)
+def weekly_orders(spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> DataFrame:
+    return dash.weekly_orders(model_layer(spark, root).facts, year, state)
 
 
 def order_years(spark: SparkSession, root: str) -> DataFrame:
@@ -299,6 +307,10 @@ def filtered_kpis(spark: SparkSession, root: str, year: int | None = None, state
     return dash.filtered_kpis(model_layer(spark, root).facts, year, state)
 
 
+def dashboard_selections(spark: SparkSession, root: str) -> DataFrame:
+    return dash.dashboard_selections(model_layer(spark, root).facts)
+
+
 def state_full_name(spark: SparkSession, root: str) -> DataFrame:
     return dash.state_full_name(RawTables(spark, root).customers)
 
@@ -407,6 +419,26 @@ def delivery_distance_delay(spark: SparkSession, root: str) -> DataFrame:
     return geo.delivery_distance_delay(m.delay, r.items, r.customers, r.sellers, r.geolocation)
 
 
+def promise_days_by_lane(spark: SparkSession, root: str, target: float = prom.TARGET_PCT) -> DataFrame:
+    m = model_layer(spark, root)
+    return prom.promise_days_by_lane(m.raw.items, m.delay, m.raw.sellers, target)
+
+
+def overdue_order_queue(spark: SparkSession, root: str, as_of: datetime = prom.DEFAULT_AS_OF) -> DataFrame:
+    raw = RawTables(spark, root)
+    return prom.overdue_order_queue(raw.orders, raw.customers, raw.items, as_of)
+
+
+def delivery_stage_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    m = model_layer(spark, root)
+    return prom.delivery_stage_breakdown(m.delay, m.raw.items)
+
+
+def late_effect_within_sellers(spark: SparkSession, root: str) -> DataFrame:
+    m = model_layer(spark, root)
+    return stats.late_effect_within_sellers(m.delay, m.raw.items)
+
+
 # ---- reviews -------------------------------------------------------------------------
 
 def review_answer_time(spark: SparkSession, root: str) -> DataFrame:

@@ -33,11 +33,7 @@ from orderlens.operators.model import ModelLayer
 from orderlens.plans.catalog import model_layer
 from orderlens.session import new_run_dir
 from orderlens.sources import raw as raw_sources
-
-# Timestamps are written with microseconds so the files read back exactly;
-# the reading pattern also accepts values without a fraction.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-CSV_TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+from orderlens.sources.csv_files import read_csv, write_csv
 
 
 class ValidationError(AssertionError):
@@ -52,6 +48,18 @@ def load_raw_tables(spark: SparkSession, root: str, target: str | None = None) -
     return raw_sources.load_raw_tables(spark, root, target)
 
 
+def load_raw_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the nine raw tables from header CSV files, build the order model on them, and return the stored reviews.
+
+    Tables go to ``target`` and replace earlier ones, the model to
+    ``<target>/model``. Reports run on ``target`` as on any folder of raw tables.
+    """
+    target = target or new_run_dir(spark, "raw-tables")
+    raw_sources.load_raw_tables(spark, root, target, "csv")
+    store_model(spark, target, f"{target}/model")
+    return raw_sources.read_table(spark, target, "order_reviews", "parquet")
+
+
 @dataclass
 class StoredModel:
     """Paths of the stored model tables and the model layer read from them."""
@@ -61,9 +69,6 @@ class StoredModel:
     layer: ModelLayer
 
 
-FILES_PER_MONTH = 8
-
-
 def store_model(spark: SparkSession, root: str, target: str) -> StoredModel:
     """Write ``order_facts`` (partitioned by purchase month) and ``order_category``.
 
@@ -74,8 +79,8 @@ def store_model(spark: SparkSession, root: str, target: str) -> StoredModel:
     """
     layer = model_layer(spark, root)
     facts_path, category_path = f"{target}/order_facts", f"{target}/order_category"
-    # A rebuild replaces all months, and a month's rows meet in a few tasks, so that it gets a few files.
-    by_month = layer.facts.repartition("purchase_month", F.pmod(F.xxhash64("order_id"), F.lit(FILES_PER_MONTH)))
+    # A rebuild replaces all months. Rows of a month meet, so that it gets few files; adaptive execution splits large months.
+    by_month = layer.facts.hint("rebalance", "purchase_month")
     by_month.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("purchase_month").parquet(facts_path)
     layer.category.write.mode("overwrite").parquet(category_path)
     stored = ModelLayer(
@@ -121,20 +126,9 @@ def build_model_layer(spark: SparkSession, root: str, target: str | None = None)
 
 # ---- BI exports ----------------------------------------------------------------
 
-#: Keep padding, and double the quotes inside a value.
-CSV_AS_IS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
-
-
 def _write_csv(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").options(**CSV_AS_IS).option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).csv(path)
-    spark = df.sparkSession
-    return (
-        spark.read.schema(df.schema)
-        .options(**CSV_AS_IS)
-        .option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_READ_FORMAT)
-        .csv(path)
-    )
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
 
 
 def order_facts_export(facts: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ those without a closed SQL form, have no entry.
 
 from __future__ import annotations
 
+from orderlens.operators import customers as customers_sql
 from orderlens.operators import dashboard as dash_sql
 from orderlens.operators import delay as delay_sql
 from orderlens.operators import funnel as funnel_sql
 from orderlens.operators import geography as geo_sql
+from orderlens.operators import promises as promises_sql
 from orderlens.operators import quality as quality_sql
 from orderlens.operators import reviews as reviews_sql
 from orderlens.operators import sellers as sellers_sql
@@ -65,6 +67,8 @@ def reference_sql() -> dict[str, str]:
         "referential_orphans": quality_sql.REFERENTIAL_ORPHANS_SQL,
         "referential_verdict": quality_sql.REFERENTIAL_VERDICT_SQL,
         "review_answer_time": reviews_sql.REVIEW_ANSWER_TIME_SQL,
+        "overdue_order_queue": promises_sql.OVERDUE_ORDER_QUEUE_SQL,
+        "late_first_order_return": customers_sql.LATE_FIRST_ORDER_RETURN_SQL,
     }
 
 
@@ -104,4 +108,8 @@ def model_reference_sql() -> dict[str, str]:
         "state_delay_experience": delay_sql.STATE_DELAY_EXPERIENCE_SQL,
         "delivery_distance_delay": geo_sql.DELIVERY_DISTANCE_DELAY_SQL,
         "delivery_lane_delay": sellers_sql.DELIVERY_LANE_DELAY_SQL,
+        "promise_days_by_lane": promises_sql.PROMISE_DAYS_BY_LANE_SQL,
+        "delivery_stage_breakdown": promises_sql.DELIVERY_STAGE_BREAKDOWN_SQL,
+        "dashboard_selections": dash_sql.DASHBOARD_SELECTIONS_SQL,
+        "late_effect_within_sellers": stats_sql.LATE_EFFECT_WITHIN_SELLERS_SQL,
     }

@@ -2,8 +2,8 @@
 
 Every table is read with its declared schema (no inference pass over the data)
 so the scan plans column pruning and filter pushdown from the start. A table is
-``<root>/<name>.parquet`` (file or folder) by default; CSV exports with a header
-line (``<root>/<name>.csv``) are read the same way.
+``<root>/<name>.parquet`` or, where that is missing, ``<root>/<name>.csv`` with a
+header line; both can be a file or a folder.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.paths import path_exists
+from orderlens.sources.csv_files import read_csv
 from orderlens.sources.schemas import RAW_SCHEMAS
 
 RAW_TABLE_NAMES = tuple(RAW_SCHEMAS)
@@ -22,28 +24,27 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema."""
-    schema = RAW_SCHEMAS[name]
-    reader = spark.read.schema(schema)
-    path = table_path(root, name, fmt)
+def table_format(spark: SparkSession, root: str, name: str) -> str:
+    """``csv`` where a table is there only as CSV, else ``parquet``."""
+    there = [fmt for fmt in ("parquet", "csv") if path_exists(spark, table_path(root, name, fmt))]
+    return there[0] if there else "parquet"
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read one raw table with its declared schema; ``fmt`` is found out if it is not given."""
+    fmt = fmt or table_format(spark, root, name)
+    schema, path = RAW_SCHEMAS[name], table_path(root, name, fmt)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (
-            reader.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .csv(path)
-        )
+        return read_csv(spark, path, schema)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 
 class RawTables:
     """Lazily opened raw tables of one folder; each attribute is a DataFrame."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
@@ -92,7 +93,7 @@ def load_raw_tables(
     spark: SparkSession,
     source_root: str,
     target_root: str,
-    source_format: str = "parquet",
+    source_format: str | None = None,
 ) -> DataFrame:
     """Copy the nine raw tables into ``target_root`` and report stored row counts.
 

@@ -56,11 +56,25 @@ def test_order_category_bridge(spark, edge_root):
 
 
 def test_category_experience_without_thresholds(spark, edge_root):
-    from orderlens.operators.delay import category_experience
+    from orderlens.operators.delay import SCORE_UNIT, category_experience
     m = catalog.model_layer(spark, edge_root)
-    got = {r.category: (r.on_time_orders, r.late_orders, r.on_time_avg, r.late_avg)
+    got = {r.category: (r.on_time_orders, r.late_orders, r.on_time_sum / SCORE_UNIT, r.late_sum / SCORE_UNIT)
            for r in category_experience(m.category, m.delay).collect()}
-    assert got == {"baby": (1, 2, 2.5, 1.0), "bed": (2, 1, 3.75, 1.5)}
+    assert got == {"baby": (1, 2, 2.5, 2), "bed": (2, 1, 7.5, 1.5)}
+
+
+def test_category_scores_round_exact_ties(spark):
+    from orderlens.operators.delay import category_delay_risk, category_score_gap
+    # Means of three reviews: late orders score 1.985 on average, those on time 5.
+    total = round(1.985 * 3 * 200)
+    sums = [total // 200 + (k < total % 200) for k in range(200)]
+    assert sum(sums) / 3 / 200 == pytest.approx(1.985)
+    rows = [(f"l{k}", 1, n / 3) for k, n in enumerate(sums)] + [(f"t{k}", 0, 5.0) for k in range(200)]
+    delay = spark.createDataFrame(rows, "order_id string, is_late int, review_score double")
+    category = delay.select("order_id").selectExpr("order_id", "'toys' AS category")
+    risk = category_delay_risk(category, delay).first()
+    assert (risk.on_time_score, risk.late_score, risk.score_drop) == (5.0, 1.99, 3.02)
+    assert category_score_gap(category, delay).first().score_gap == -3.02
 
 
 def test_monthly_sales(spark, edge_root):
