@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from orderlens.operators import delay as dl
 from orderlens.operators import funnel as fn
 from orderlens.operators import sales
 from orderlens.operators import stats
+from orderlens.operators.late_risk import DEFAULT_CUT, LateRisk, late_delivery_risk
 from orderlens.operators.model import ModelLayer
 from orderlens.plans.catalog import model_layer
 from orderlens.session import new_run_dir
@@ -231,6 +233,22 @@ def statistical_validation(spark: SparkSession, root: str, target: str | None =
     return spark.read.schema(SUMMARY_SCHEMA).json(path)
 
 
+def late_delivery_risk_model(spark: SparkSession, root: str, cut: datetime = DEFAULT_CUT, target: str | None = None) -> DataFrame:
+    """Score all orders placed from ``cut`` on by their chance to arrive late, and store the scores.
+
+    How well the scores rank late orders first is stored beside them as
+    ``<target>/quality``, next to the ranking by the shortest promise alone.
+    """
+    target = target or new_run_dir(spark, "late-risk")
+    risk = late_delivery_risk(raw_sources.RawTables(spark, root), cut)
+    risk.scored.write.mode("overwrite").parquet(f"{target}/scores")
+    stored = LateRisk(spark.read.parquet(f"{target}/scores").withColumn("short_promise", -F.col("promise_days")), risk.coefficients)
+    quality = [(stored.ranking_quality(), stored.ranking_quality("short_promise"), risk.coefficients)]
+    spark.createDataFrame(quality, "by_model double, by_promise double, coefficients map<string, double>").coalesce(1).write.mode("overwrite").json(
+        f"{target}/quality")
+    return stored.scored.select("order_id", "p_late", "is_late")
+
+
 # ---- dashboard document ------------------------------------------------------------------
 
 def _ordered_list(df: DataFrame, key: str, fields: list[tuple[str, str]]) -> DataFrame:
