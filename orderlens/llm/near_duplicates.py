@@ -8,9 +8,10 @@ few rounds. Two sketches agree in a bin with the probability of the sets'
 Jaccard similarity.
 
 Texts that agree in a band of bins are candidates. They are compared with the
-first text of their bucket, and those that stay apart with one another; a link
+first text of their bucket. Buckets that still hold texts apart are joined to
+groups, and the texts of a group are compared block by block within tasks. A link
 counts only if the full shingle sets confirm it. One text stands for all its
-exact copies, and no group is expanded into all its pairs.
+exact copies, and pairs never become rows.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ COORDINATES = 256
 BANDS, BAND_ROWS = 32, 4
 SKETCH_WORDS = COORDINATES // 64
 
+#: Texts of a group that are compared at once come in two blocks of at most this size.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 1 << 23
+#: Shingles that more texts have are counted by matrix products, so many at a time.
+FEW_OWNERS, MATRIX_COLUMNS = 4, 4096
+
 SKETCHES = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("n_shingles", T.LongType()),
@@ -132,6 +138,87 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= int(COORDINATES - least))
 
 
+def shared_counts(hashes: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """How many distinct hashes each two of ``n`` owners have in common.
+
+    Hashes of few owners are counted pair by pair, those of many by matrix products.
+    """
+    order = np.lexsort((owners, hashes))
+    hashes, owners = hashes[order], owners[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    hashes, owners = hashes[new], owners[new]
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(starts, len(hashes)))
+    counts = np.diag(np.bincount(owners, minlength=n)).astype(np.float32)
+    few = sizes <= FEW_OWNERS
+    for size in range(2, FEW_OWNERS + 1):
+        rows = owners[starts[few & (sizes == size)][:, None] + np.arange(size)]
+        for k in range(1, size):
+            for j in range(k):
+                both = np.bincount(rows[:, j] * n + rows[:, k], minlength=n * n).reshape(n, n) if len(rows) else 0
+                counts += both + np.transpose(both)
+    many = np.flatnonzero(~few)
+    for part in np.split(many, range(MATRIX_COLUMNS, len(many), MATRIX_COLUMNS)):
+        column = np.repeat(np.arange(len(part)), sizes[part])
+        place = np.repeat(starts[part] - np.append(0, np.cumsum(sizes[part])[:-1]), sizes[part]) + np.arange(len(column))
+        has = np.zeros((n, len(part)), np.float32)
+        has[owners[place], column] = 1
+        outside = has @ has.T
+        np.fill_diagonal(outside, 0)
+        counts += outside
+    return counts
+
+
+def linked_groups(linked: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric matrix of links the least row that can be reached."""
+    least = np.arange(len(linked))
+    while True:
+        nearer = np.minimum(least, np.where(linked, least, len(linked)).min(axis=1))
+        nearer = nearer[nearer]
+        if (nearer == least).all():
+            return least
+        least = nearer
+
+
+def _links_of_blocks(percent: int):
+    def links(texts: pa.Table) -> pa.Table:
+        keys = ["group", "low", "high"]
+        texts = texts.sort_by([(c, "ascending") for c in [*keys, "doc_id"]])
+        values = [texts.column(c).to_numpy() for c in keys]
+        cuts = np.flatnonzero(np.any([v[1:] != v[:-1] for v in values], axis=0)) + 1
+        found = [(np.zeros(0, np.int64),) * 2]
+        for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+            ids = texts.column("doc_id")[start:end].to_numpy()
+            hashes, owners, _, _ = shingles(texts_of(texts.column("text")[start:end]))
+            both = shared_counts(hashes, owners, end - start)
+            own = np.diag(both)
+            least = linked_groups(100 * both >= percent * (own[:, None] + own - both))
+            found.append((ids[least], ids))
+        a, b = (np.concatenate(column) for column in zip(*found))
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    return links
+
+
+def _links_in_groups(texts: DataFrame, percent: int) -> DataFrame:
+    """Links that connect what is linked within each ``group``, by full shingle sets.
+
+    Large groups are cut into blocks of bounded size, and each two blocks are
+    compared in a task; a text is linked only with the least it can reach there.
+    """
+    length = F.octet_length("text")
+    sizes = texts.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum(length).alias("bytes")).select(
+        "group", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"), "bytes")
+    sizes = checkpointed(sizes)
+    total = sizes.agg(F.sum(F.col("bytes") * F.col("blocks"))).first()[0] or 0
+    blocks = texts.join(sizes.drop("bytes"), "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    pairs = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "text")
+    tasks = F.lit(int(total // BLOCK_BYTES) + 1)
+    return checkpointed(pairs.groupBy(F.pmod(F.xxhash64("group", "low", "high"), tasks).alias("task")).applyInArrow(_links_of_blocks(percent), LINKS))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node reachable.
 
@@ -187,15 +274,14 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = SIMILARITY_PERCEN
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(similarity_percent), LINKS))
 
     links = confirmed(shared.where((F.col("x.doc_id") != F.col("y.doc_id")) & _may_link("x", "y", similarity_percent)))
-    # Buckets whose texts are not yet in one component: compare those of different components.
+    # Buckets whose texts are not yet in one component: compare all texts that such buckets bring together.
     found = components(links)
-    labelled = shared.join(found, F.col("x.doc_id") == F.col("node"), "left").select("bucket", "x", F.coalesce("component", "x.doc_id").alias("component"))
-    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    apart = checkpointed(labelled.join(split, "bucket"))
-    others = apart.select("bucket", F.col("x").alias("y"), F.col("component").alias("other"))
-    more = confirmed(apart.join(others, "bucket").where(
-        (F.col("y.doc_id") < F.col("x.doc_id")) & (F.col("component") != F.col("other")) & _may_link("x", "y", similarity_percent)))
-    found = components(links.union(more))
+    labelled = shared.join(found, F.col("x.doc_id") == F.col("node"), "left").select("bucket", "x.doc_id", F.coalesce("component", "x.doc_id").alias("component"))
+    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket", "low")
+    apart = checkpointed(labelled.join(split, "bucket").select("doc_id", "component", "low").distinct())
+    together = components(apart.select(F.col("component").alias("a"), F.col("low").alias("b"))).withColumnRenamed("component", "group")
+    texts_apart = apart.select("doc_id", F.col("component").alias("node")).distinct().join(together, "node").join(read, "doc_id").select("doc_id", "group", "text")
+    found = components(links.union(_links_in_groups(texts_apart, similarity_percent)))
 
     grouped = copies.select("copy_a", "copy_b", F.col("one.doc_id").alias("node")).join(found, "node", "left").select(
         "copy_a", "copy_b", F.coalesce("component", "node").alias("component"))

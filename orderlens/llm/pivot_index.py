@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.checkpoints import checkpointed
-from orderlens.llm.near_duplicates import components
+from orderlens.llm.near_duplicates import components, linked_groups
 
 MIN_COSINE = 0.98
 NEAREST_PIVOTS = 8
@@ -97,17 +97,6 @@ def _has(pivots: np.ndarray) -> np.ndarray:
     return has[:, known >= 0]
 
 
-def linked_groups(linked: np.ndarray) -> np.ndarray:
-    """For every row of a symmetric matrix of links the least row that can be reached."""
-    least = np.arange(len(linked))
-    while True:
-        nearer = np.minimum(least, np.where(linked, least, len(linked)).min(axis=1))
-        nearer = nearer[nearer]
-        if (nearer == least).all():
-            return least
-        least = nearer
-
-
 def _links(min_cosine: float):
     """Compares the vectors of each list, or of two of its blocks: links of each vector, and the group it falls in."""
     def links(postings: pa.Table) -> pa.Table:

@@ -85,20 +85,41 @@ def test_text_scores(docs, texts):
         assert row.score < 0
 
 
-def test_near_duplicates(docs, texts):
+def linked_documents(texts, percent):
+    """(set size, least document reachable, kept) of each text, from all pairs."""
     def shingles(text):
         words = WORD.findall((text or "").lower())
         return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
     sets = [shingles(x) for x in texts]
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if x and y and 100 * len(x & y) >= percent * len(x | y)]
     label = list(range(len(sets)))
     for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets[:a]):
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return {k: (len(x), label[k], label[k] == k) for k, x in enumerate(sets)}
+
+
+def test_near_duplicates(docs, texts):
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
-    assert found == {k: (len(x), label[k], label[k] == k) for k, x in enumerate(sets)}
+    assert found == linked_documents(texts, 80)
+
+
+@pytest.mark.parametrize("block", [512, 20])
+def test_a_large_group_around_the_threshold(spark, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    rng = random.Random(6)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for _ in range(120):  # each changed word changes five shingles, so about half of the texts are too far from all others
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 5)):
+            words[at] = f"x{rng.randint(0, 10 ** 6)}"
+        texts.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(table, 85).collect()}
+    expected = linked_documents(texts, 85)
+    assert found == expected and 10 < sum(kept for _, _, kept in expected.values()) < 110
 
 
 def test_benchmark_overlap(spark, docs, texts):
