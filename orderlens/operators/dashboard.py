@@ -21,18 +21,24 @@ from orderlens.functions.numeric import money, ratio
 from orderlens.functions.states import country, state_name
 
 
-def filter_orders(facts: DataFrame, year: int | None = None, state: str | None = None) -> DataFrame:
-    """Apply the dashboard's optional year and state selectors."""
+def is_selected(year: int | None = None, state: str | None = None) -> Column:
+    """Whether an order is in the dashboard's optional year and state selection."""
+    selected = F.lit(True)
     if year is not None:
         # A timestamp range rather than year(ts) = y, so the predicate reaches
         # the Parquet scan and skips row groups outside the year.
         start = F.to_timestamp_ntz(F.lit(f"{int(year):04d}-01-01 00:00:00"))
         end = F.to_timestamp_ntz(F.lit(f"{int(year) + 1:04d}-01-01 00:00:00"))
         ts = F.col("order_purchase_timestamp")
-        facts = facts.filter((ts >= start) & (ts < end))
+        selected = (ts >= start) & (ts < end)
     if state is not None:
-        facts = facts.filter(F.col("customer_state") == F.lit(state))
-    return facts
+        selected = selected & (F.col("customer_state") == F.lit(state))
+    return selected
+
+
+def filter_orders(facts: DataFrame, year: int | None = None, state: str | None = None) -> DataFrame:
+    """Apply the dashboard's optional year and state selectors."""
+    return facts if year is None and state is None else facts.filter(is_selected(year, state))
 
 
 def kpi_orders_customers(facts: DataFrame, year: int | None = None, state: str | None = None) -> DataFrame:
@@ -198,19 +204,21 @@ def category_month_heatmap(
 ) -> DataFrame:
     """Category goods value per purchase year and month for the top-k categories.
 
-    The top-k set is chosen over all data and is at most k rows, so it is
-    broadcast into the semi join.
+    The top-k set is chosen over all data, the months over the selected orders.
+    Both come from one aggregate by category and month; what is ranked after it
+    has one row per category and month.
     """
-    top = _top_categories(facts, amounts, k).select("category")
-    months = filter_orders(facts, year, state).select(
-        "order_id",
-        F.year("order_purchase_timestamp").alias("purchase_year"),
-        F.month("order_purchase_timestamp").alias("purchase_month"),
-    )
-    rows = amounts.join(F.broadcast(top), "category", "left_semi").join(months, "order_id")
+    orders = facts.select(
+        "order_id", "goods_gmv", F.year("order_purchase_timestamp").alias("purchase_year"), F.month("order_purchase_timestamp").alias("purchase_month"),
+        F.when(is_selected(year, state), True).alias("chosen"))
+    months = amounts.join(orders, "order_id").groupBy("category", "purchase_year", "purchase_month").agg(
+        F.sum("goods_gmv").alias("order_gmv"), F.sum(F.when(F.col("chosen"), F.col("category_goods"))).alias("category_gmv"),
+        F.count("chosen").alias("orders"))
+    total = F.sum("order_gmv").over(Window.partitionBy("category"))
+    rank = F.dense_rank().over(Window.orderBy(F.col("total").desc_nulls_last(), "category"))
     return (
-        rows.groupBy("category", "purchase_year", "purchase_month")
-        .agg(money(F.sum("category_goods")).alias("category_gmv"))
+        months.withColumn("total", total).withColumn("rank", rank).where((F.col("rank") <= k) & (F.col("orders") > 0))
+        .select("category", "purchase_year", "purchase_month", money("category_gmv").alias("category_gmv"))
         .orderBy("category", "purchase_year", "purchase_month")
     )
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,11 +108,10 @@ def model_dataset(category: DataFrame, delay: DataFrame) -> DataFrame:
 class GlmFit:
     """A fitted bad-review model with its feature pipeline."""
 
-    features: PipelineModel
     model: object
     rows: int
     spark: SparkSession
-    prepared: DataFrame
+    design: DataFrame
 
     def coefficient(self, term: str) -> tuple[float, float, float]:
         """(estimate, standard error, Wald p-value) of a reported term."""
@@ -155,15 +154,13 @@ def _prepare(dataset: DataFrame) -> DataFrame:
 def fit_bad_review_glm(dataset: DataFrame, max_iter: int = 50, tol: float = 1e-8) -> GlmFit:
     """Fit ``bad ~ is_late + log1p(order_value) + C(category) + C(state)``, logit link, no penalty.
 
-    The prepared five-column rows are checkpointed once (into the session's
-    checkpoint folder) before fitting: every IRLS iteration and both
-    counterfactual predictions then read that copy instead of recomputing the
-    joins behind the modelling rows, and a lost executor does not replay them.
+    The prepared rows are written once for the encoding, and label and feature
+    vector once for the fit (both below the session's checkpoint folder), so that no
+    iteration repeats a join or the encoding, and a lost executor replays neither.
     """
     shared_dir(dataset.sparkSession)  # make sure a checkpoint folder is configured
     prepared = _prepare(dataset).checkpoint(eager=True)
-    features = _feature_pipeline().fit(prepared)
-    design = features.transform(prepared).select("bad", "features")
+    design = _feature_pipeline().fit(prepared).transform(prepared).select("bad", "is_late", "features").checkpoint(eager=True)
     glm = GeneralizedLinearRegression(
         family="binomial",
         link="logit",
@@ -174,14 +171,14 @@ def fit_bad_review_glm(dataset: DataFrame, max_iter: int = 50, tol: float = 1e-8
         maxIter=max_iter,
         tol=tol,
         solver="irls",
+        linkPredictionCol="link",
     )
     model = glm.fit(design)
     return GlmFit(
-        features=features,
         model=model,
         rows=int(model.summary.numInstances),
         spark=dataset.sparkSession,
-        prepared=prepared,
+        design=design,
     )
 
 
@@ -202,19 +199,17 @@ def late_odds_ratio(fit: GlmFit) -> DataFrame:
 def adjusted_rates(fit: GlmFit) -> DataFrame:
     """Mean predicted bad probability with every order set on time vs late, in percent.
 
-    Both scenarios predict over the fitted rows with only ``is_late``
-    replaced; the two means are one-row aggregates.
+    A row's predictor without its own lateness is the same in both scenarios, so one
+    pass over the fitted rows gives both means.
     """
+    effect, _, _ = fit.coefficient("is_late")
+    link = F.col("link") - F.lit(effect) * F.col("is_late")
 
-    def mean_prediction(flag: int, name: str) -> DataFrame:
-        scenario = fit.prepared.withColumn("is_late", F.lit(float(flag)))
-        predicted = fit.model.transform(fit.features.transform(scenario))
-        return predicted.agg((F.avg("prediction") * 100).alias(name))
+    def mean_prediction(flag: int) -> Column:
+        return F.avg(1 / (1 + F.exp(-(link + F.lit(effect * flag))))) * 100
 
-    late = mean_prediction(1, "late_pct").scalar()
-    return mean_prediction(0, "on_time_pct").select("on_time_pct", late.alias("late_pct")).withColumn(
-        "gap_pp", F.col("late_pct") - F.col("on_time_pct")
-    )
+    return fit.model.transform(fit.design).agg(mean_prediction(0).alias("on_time_pct"), mean_prediction(1).alias("late_pct")).withColumn(
+        "gap_pp", F.col("late_pct") - F.col("on_time_pct"))
 
 
 def late_effect_within_sellers(delay: DataFrame, items: DataFrame) -> DataFrame:

@@ -227,10 +227,12 @@ def statistics_summary(layer: ModelLayer) -> DataFrame:
 
 def statistical_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Compute the statistics summary and write it as one JSON document."""
-    path = target or new_run_dir(spark, "statistics-summary")
-    summary = statistics_summary(model_layer(spark, root))
-    summary.coalesce(1).write.mode("overwrite").json(path)
-    return spark.read.schema(SUMMARY_SCHEMA).json(path)
+    return _write_statistics(model_layer(spark, root), target or new_run_dir(spark, "statistics-summary"))
+
+
+def _write_statistics(layer: ModelLayer, path: str) -> DataFrame:
+    statistics_summary(layer).coalesce(1).write.mode("overwrite").json(path)
+    return layer.raw.spark.read.schema(SUMMARY_SCHEMA).json(path)
 
 
 def late_delivery_risk_model(spark: SparkSession, root: str, cut: datetime = DEFAULT_CUT, target: str | None = None) -> DataFrame:
@@ -311,10 +313,13 @@ def dashboard_bundle(layer: ModelLayer, statistics: DataFrame) -> DataFrame:
 
 
 def export_dashboard_bundle(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the dashboard's nested metric document (one JSON object) and read it back."""
+    """Write the dashboard's nested metric document (one JSON object) and read it back.
+
+    Its parts read the order facts that are stored first as ``<target>-model``.
+    """
     path = target or new_run_dir(spark, "dashboard-bundle")
-    layer = model_layer(spark, root)
-    statistics = statistical_validation(spark, root, f"{path}-statistics")
+    layer = store_model(spark, root, f"{path}-model").layer
+    statistics = _write_statistics(layer, f"{path}-statistics")
     bundle = dashboard_bundle(layer, statistics)
     bundle.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(bundle.schema).json(path)
@@ -327,9 +332,10 @@ def analysis_query_pack(spark: SparkSession, root: str) -> DataFrame:
 
     Output: one row per result row, ``(pack, query, row_no, row_json)``, with
     row_no following each report's own order. Every report here is a small
-    aggregate, so numbering its rows in one window partition is bounded.
+    aggregate, so numbering its rows in one window partition is bounded. All
+    reports read one stored copy of the order facts.
     """
-    m = model_layer(spark, root)
+    m = store_model(spark, root, new_run_dir(spark, "query-pack-model")).layer
     rfm = cust.customer_rfm(m.facts)
     packs = [
         ("core_sales", "monthly_sales", sales.monthly_sales(m.facts), ["purchase_month"]),

@@ -138,3 +138,48 @@ def test_delivery_lanes(spark, edge_root):
         ("SP", "MG", False, 1, 1, 100.0, 11.0, 1, 100.0),
         ("SP", "RJ", False, 1, 1, 100.0, 7.0, 1, 0.0),
     ]
+
+
+def values(df, *columns):
+    return {r[0]: tuple(r)[1:] for r in df.select(*columns or df.columns).collect()}
+
+
+def test_business_orders(spark, edge_root):
+    # Without the canceled o09, the unavailable o10 and o12, which has no status.
+    assert set(values(catalog.business_orders(spark, edge_root))) == {f"o{k:02d}" for k in (*range(1, 9), 11)}
+
+
+def test_item_and_payment_sums(spark, edge_root):
+    assert values(catalog.order_items_agg(spark, edge_root)) == {
+        "o01": (2, 1, 20, 2, 22), "o02": (2, 2, 50, 5, 55), "o03": (1, 1, 40, 4, 44), "o04": (1, 1, 50, 5, 55), "o05": (1, 1, 60, 6, 66),
+        "o06": (1, 1, 70, 7, 77), "o07": (1, 1, 80, 8, 88), "o08": (1, 1, 90, 9, 99), "o10": (1, 1, 15, 1.5, 16.5), "o11": (1, 1, 0, 2.5, 2.5),
+        "oXX": (1, 1, 5, 0.5, 5.5)}
+    assert values(catalog.order_payments_agg(spark, edge_root)) == {
+        "o01": (1, 1, 22, 2), "o02": (2, 2, 55, 1), "o05": (1, 1, 66, 1), "o06": (1, 1, 77, 3), "oYY": (1, 1, 9, 1)}
+
+
+def test_order_delivery_and_delay(spark, edge_root):
+    found = values(catalog.order_delivery(spark, edge_root), "order_id", "is_approved", "is_shipped", "is_delivered", "is_on_time",
+                   "actual_delivery_days", "estimated_delivery_days", "delay_days", "is_late")
+    assert len(found) == 12 and found["o01"] == (1, 1, 1, 1, 4, 9, -5, 0) and found["o03"] == (1, 1, 1, 0, 7, 7, 0, 1)
+    assert found["o08"] == (1, 1, 0, None, None, 18, None, None) and found["o09"] == (0, 0, 0, None, None, 17, None, None)
+    assert values(catalog.order_delay(spark, edge_root)) == {
+        "o01": ("u1", "SP", "delivered", 22, 5, -5, 0), "o02": ("u2", "SP", "delivered", 55, 2.5, 0, 0), "o03": ("u1", "RJ", "delivered", 44, 3, 0, 1),
+        "o04": ("u3", "RJ", "delivered", 55, 2, 2, 1), "o05": ("u4", "MG", "delivered", 66, 1.5, 5, 1), "o06": ("u5", "SP", "delivered", 77, 1, 10, 1),
+        "o07": ("u1", "SP", "delivered", 88, 1, 11, 1), "o11": ("u9", None, "delivered", 2.5, None, -15, 0)}
+
+
+def test_sales_by_state_payment_and_score(spark, edge_root):
+    assert values(catalog.state_sales(spark, edge_root)) == {
+        "SP": (4, 3, 220, 55), "RJ": (2, 2, 90, 45), "MG": (1, 1, 60, 60), "XX": (1, 1, 90, 90), None: (1, 1, 0, 0)}
+    assert values(catalog.payment_type_summary(spark, edge_root)) == {
+        "credit_card": (3, 3, 139, 2), "voucher": (1, 1, 15, 1), "boleto": (1, 1, 66, 1), "debit_card": (1, 1, 9, 1)}
+    assert values(catalog.score_distribution(spark, edge_root)) == {1: (6, 54.55), 2: (2, 18.18), 3: (1, 9.09), 4: (1, 9.09), 5: (1, 9.09)}
+    assert values(catalog.purchase_frequency(spark, edge_root)) == {1: (6, 85.71), 3: (1, 14.29)}
+
+
+def test_selected_heatmap_keeps_the_overall_top_categories(spark, edge_root):
+    # Baby: o02 in January, o06 and o07 in February, o11 in March.
+    assert rows(catalog.category_month_heatmap(spark, edge_root, 2018, "SP")) == [
+        ("baby", 2018, 1, 30.0), ("baby", 2018, 2, 150.0), ("bed", 2018, 1, 40.0), ("bed", 2018, 2, 15.0)]
+    assert rows(catalog.category_month_heatmap(spark, edge_root, 2017)) == []
