@@ -8,8 +8,8 @@ few rounds. Two sketches agree in a bin with the probability of the sets'
 Jaccard similarity.
 
 Texts that agree in a band of bins are candidates. They are compared with the
-first text of their bucket. Buckets that still hold texts apart are joined to
-groups, and the texts of a group are compared block by block within tasks. A link
+first text of their bucket. Buckets that still hold texts apart form groups,
+whose texts are compared block by block within tasks. A link
 counts only if the full shingle sets confirm it. One text stands for all its
 exact copies, and pairs never become rows.
 """
@@ -278,9 +278,8 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = SIMILARITY_PERCEN
     found = components(links)
     labelled = shared.join(found, F.col("x.doc_id") == F.col("node"), "left").select("bucket", "x.doc_id", F.coalesce("component", "x.doc_id").alias("component"))
     split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket", "low")
-    apart = checkpointed(labelled.join(split, "bucket").select("doc_id", "component", "low").distinct())
-    together = components(apart.select(F.col("component").alias("a"), F.col("low").alias("b"))).withColumnRenamed("component", "group")
-    texts_apart = apart.select("doc_id", F.col("component").alias("node")).distinct().join(together, "node").join(read, "doc_id").select("doc_id", "group", "text")
+    # Texts of a bucket meet in the group of its least component, and buckets with the same one are compared together.
+    texts_apart = labelled.join(split, "bucket").select("doc_id", F.col("low").alias("group")).distinct().join(read, "doc_id").select("doc_id", "group", "text")
     found = components(links.union(_links_in_groups(texts_apart, similarity_percent)))
 
     grouped = copies.select("copy_a", "copy_b", F.col("one.doc_id").alias("node")).join(found, "node", "left").select(
