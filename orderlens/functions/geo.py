@@ -12,10 +12,13 @@ EARTH_RADIUS_KM = 6371.0
 # in degrees. Geolocation points outside this box are data errors.
 COUNTRY_BOX = (-33.75, 5.27, -73.99, -34.79)
 
+# The same in whole degrees, with room for points just off the coast.
+WIDE_COUNTRY_BOX = (-34, 6, -74, -34)
 
-def in_country(lat: Column, lng: Column) -> Column:
+
+def in_country(lat: Column, lng: Column, box: tuple[float, float, float, float] = COUNTRY_BOX) -> Column:
     """True when a point lies inside the country's bounding box."""
-    south, north, west, east = COUNTRY_BOX
+    south, north, west, east = box
     return lat.between(south, north) & lng.between(west, east)
 
 

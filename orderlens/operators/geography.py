@@ -17,10 +17,10 @@ per-order aggregate is keyed by order and so never concentrates on one key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.geo import COUNTRY_BOX, EARTH_RADIUS_KM, haversine_km, in_country
+from orderlens.functions.geo import COUNTRY_BOX, EARTH_RADIUS_KM, WIDE_COUNTRY_BOX, haversine_km, in_country
 from orderlens.functions.numeric import count_pct, round_half_up
 
 # Lower edges of the distance bands in km; the last band is open-ended.
@@ -55,6 +55,52 @@ def zip_points(geolocation: DataFrame) -> DataFrame:
     return points.groupBy("zip_prefix").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
 
 
+def zip_prefix_points(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """One map point for every zip prefix of customers, sellers and geolocation.
+
+    A prefix with points of its own gets their mean, each distinct point counted
+    once; one without borrows the point of the nearest prefix number, the lower of
+    two equally near. ``point_prefix`` says whose point it is.
+    """
+    lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
+    own = (
+        geolocation.where(in_country(lat, lng, WIDE_COUNTRY_BOX))
+        .select(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"), lat.alias("lat"), lng.alias("lng")).distinct()
+        .groupBy("zip_code_prefix").agg(
+            F.count(F.lit(1)).alias("own_points"),
+            F.struct(F.first("zip_code_prefix").alias("prefix"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng")).alias("point"))
+    )
+    prefixes = (
+        customers.select(F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
+        .union(sellers.select("seller_zip_code_prefix")).union(geolocation.select("geolocation_zip_code_prefix"))
+        .where("zip_code_prefix IS NOT NULL").distinct()
+    )
+    # Prefixes have five digits, so these windows order 100,000 rows at most, whatever the number of customers.
+    upward = Window.orderBy("zip_code_prefix")
+    below = F.last("point", ignorenulls=True).over(upward)
+    above = F.first("point", ignorenulls=True).over(upward.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    near = prefixes.join(own, "zip_code_prefix", "left").select(
+        "zip_code_prefix", F.coalesce("own_points", F.lit(0)).alias("own_points"), below.alias("below"), above.alias("above"))
+    to_above, to_below = F.col("above.prefix") - F.col("zip_code_prefix"), F.col("zip_code_prefix") - F.col("below.prefix")
+    point = F.when(to_above < to_below, F.col("above")).otherwise(F.coalesce("below", "above"))
+    return near.select("zip_code_prefix", point.alias("point"), "own_points").select(
+        "zip_code_prefix", F.col("point.prefix").alias("point_prefix"), "own_points",
+        F.col("point.lat").alias("latitude"), F.col("point.lng").alias("longitude"))
+
+
+ZIP_PREFIX_POINTS_SQL = """
+WITH own AS (SELECT prefix, COUNT(*) AS n, AVG(lat) AS lat, AVG(lng) AS lng
+             FROM (SELECT DISTINCT geolocation_zip_code_prefix AS prefix, geolocation_lat AS lat, geolocation_lng AS lng FROM geolocation
+                   WHERE geolocation_lat BETWEEN -34 AND 6 AND geolocation_lng BETWEEN -74 AND -34) GROUP BY prefix),
+p AS (SELECT customer_zip_code_prefix AS prefix FROM order_customers UNION SELECT seller_zip_code_prefix FROM sellers
+      UNION SELECT geolocation_zip_code_prefix FROM geolocation),
+near AS (SELECT p.prefix, arg_min(own.prefix, (abs(own.prefix - p.prefix), own.prefix)) AS point_prefix
+         FROM p LEFT JOIN own ON TRUE WHERE p.prefix IS NOT NULL GROUP BY p.prefix)
+SELECT near.prefix AS zip_code_prefix, near.point_prefix,
+       COALESCE(CASE WHEN near.point_prefix = near.prefix THEN own.n END, 0) AS own_points, own.lat AS latitude, own.lng AS longitude
+FROM near LEFT JOIN own ON own.prefix = near.point_prefix"""
+
+
 def order_seller_distance(delay: DataFrame, items: DataFrame, customers: DataFrame,
                           sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """``(order_id, customer_id, distance_km)`` of delivered orders; NULL when not locatable."""

@@ -24,6 +24,7 @@ from orderlens.operators import reviews as rv
 from orderlens.operators import sales
 from orderlens.operators import sellers as sel
 from orderlens.operators import stats
+from orderlens.operators import trouble
 from orderlens.operators.model import ModelLayer
 from orderlens.sources.raw import RawTables
 
@@ -439,7 +440,26 @@ def late_effect_within_sellers(spark: SparkSession, root: str) -> DataFrame:
     return stats.late_effect_within_sellers(m.delay, m.raw.items)
 
 
+def daily_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    return trouble.daily_open_orders(RawTables(spark, root).orders)
+
+
+def missed_promise_watch(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return trouble.missed_promise_watch(raw.orders, raw.customers)
+
+
+def zip_prefix_points(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return geo.zip_prefix_points(raw.customers, raw.sellers, raw.geolocation)
+
+
 # ---- reviews -------------------------------------------------------------------------
 
 def review_answer_time(spark: SparkSession, root: str) -> DataFrame:
     return rv.review_answer_time(model_layer(spark, root).raw.reviews)
+
+
+def late_review_words(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return rv.late_review_words(raw.orders, raw.reviews)

@@ -18,6 +18,7 @@ from orderlens.operators import quality as quality_sql
 from orderlens.operators import reviews as reviews_sql
 from orderlens.operators import sellers as sellers_sql
 from orderlens.operators import stats as stats_sql
+from orderlens.operators import trouble as trouble_sql
 from orderlens.plans.catalog import PROFILED_TABLES
 from orderlens.sources.schemas import RAW_SCHEMAS
 
@@ -69,6 +70,10 @@ def reference_sql() -> dict[str, str]:
         "review_answer_time": reviews_sql.REVIEW_ANSWER_TIME_SQL,
         "overdue_order_queue": promises_sql.OVERDUE_ORDER_QUEUE_SQL,
         "late_first_order_return": customers_sql.LATE_FIRST_ORDER_RETURN_SQL,
+        "daily_open_orders": trouble_sql.DAILY_OPEN_ORDERS_SQL,
+        "missed_promise_watch": trouble_sql.MISSED_PROMISE_WATCH_SQL,
+        "zip_prefix_points": geo_sql.ZIP_PREFIX_POINTS_SQL,
+        "late_review_words": reviews_sql.LATE_REVIEW_WORDS_SQL,
     }
 
 
