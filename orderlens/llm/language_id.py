@@ -202,7 +202,10 @@ def keep_known_languages(docs: DataFrame, model: LanguageFilter, min_known_share
 
     A document goes if its text is null, has no letter, or if no language knows
     ``min_known_share`` of its n-grams. A text too short for an n-gram stays.
+    If no language was learned, there is nothing to judge by and all rows stay.
     """
+    if not model.languages:
+        return docs
     columns = docs.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
