@@ -16,15 +16,23 @@ from orderlens.session import new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without an id get one for the later stages."""
+    """Documents in a language that the labelled ones teach, or all if none is labelled; those without an id get one for the later stages."""
     kept = language_id.keep_known_languages(docs, language_id.learn_filter(docs))
     return kept.withColumn("doc_id", document_id(kept))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without chunks of lines that an earlier one has; those that nothing is left of go."""
-    cleaned = line_chunks.remove_repeated_chunks(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without chunks of lines that an earlier one has; those that nothing is left of go.
+
+    ``n_chars`` follows the text where there is such a column.
+    """
+    # Columns of the documents that are named like the counts of lines keep their values under other names.
+    other_name = {c: f"own {c}" for c in docs.columns if c.lower() in ("n_lines", "n_removed")}
+    cleaned = line_chunks.remove_repeated_chunks(docs.withColumnsRenamed(other_name))
+    cleaned = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*(cleaned[f"`{other_name.get(c, c)}`"].alias(c) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,9 +47,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it; ``copy`` counts from 1."""
-    copies = source_mixture.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """The documents of the mix, each as often as the mix takes it; ``copy`` counts from 1 and replaces a column of that name."""
+    mix = source_mixture.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.col("copies").cast("int").alias("times"))
+    columns = [docs[f"`{c}`"] for c in docs.columns if c.lower() != "copy"]
+    return docs.join(mix, docs["doc_id"] == mix["mixed_id"]).select(*columns, F.explode(F.sequence(F.lit(1), mix["times"])).alias("copy"))
 
 
 STAGES = [
