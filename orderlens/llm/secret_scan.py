@@ -31,7 +31,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # 30 random base-62 characters and the CRC-32 of them in 6 more.
 CHECKSUM_TOKEN = re.compile(r"(?:gh[pousr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
 WEB_TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-PRIVATE_KEY = re.compile(r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----[A-Za-z0-9+/=\s]+-----END \1-----")
+PRIVATE_KEY = re.compile(r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+TOKEN_RUN = re.compile(r"eyJ[A-Za-z0-9_-]*")
 
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
@@ -74,7 +75,7 @@ ANCHORED = {
     "access": (ACCESS, lambda m: len(m[0]) >= 20),
     "checksum_token": (CHECKSUM_TOKEN, lambda m: crc_in_base62(m[1]) == m[2]),
     "web_token": (WEB_TOKEN, lambda m: _is_json(m[1])),
-    "private_key": (PRIVATE_KEY, lambda m: True),
+    "private_key": (PRIVATE_KEY, lambda m: not m[2].isspace()),
 }
 
 
@@ -103,6 +104,9 @@ def find_secrets(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int,
             free[kind] = match.end()
             if accepted(match):
                 found.append((start, match.end(), kind))
+        elif kind == "web_token" and (run := TOKEN_RUN.match(text, start)):
+            # What follows the run decides, so no later start in it can match either.
+            free[kind] = run.end()
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
