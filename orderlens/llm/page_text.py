@@ -5,7 +5,8 @@ by the path of elements above it; over all pages of a host, texts that stand at
 the same path on nearly every page with that layout are template, and what
 varies is content. All varying texts of a page are returned in page order. If
 the page marks its article and most of the varying text is in it, the rest is
-left out.
+left out. Forms and class names are hints only: an element around the page's
+article is read whatever it is called.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ SILENT = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "input", "menu", "nav", "noscript", "object", "script", "select",
     "style", "svg", "template", "textarea", "title",
 }
+#: Elements that can stand around a whole page or article only by mistake.
+NEVER_AROUND = SILENT - {"form"} | {"header"}
 #: Words of class, id or role that mark menus, notices, adverts and reader comments.
 ROLES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus",
@@ -50,6 +53,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 SPACE = re.compile(r"\s+")
 WORD = re.compile(r"[a-z]+")
+HEADING_PATH = re.compile(r"/h[1-6][^/]*$")
 
 PLACES = T.StructType([
     T.StructField("site", T.LongType()),
@@ -86,6 +90,8 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#page")
         self.open = [self.root]
+        #: Silent elements around each title, main part and article.
+        self.around: dict[str, list[list[Node]]] = {"h1": [], "main": [], "article": []}
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -96,6 +102,8 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, attrs)
         if tag == "header" and not any(x.tag in ("article", "main") for x in self.open):
             node.silent = True  # the page's header; an article's own header has its title
+        if tag in self.around:
+            self.around[tag].append([x for x in self.open if x.silent])
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -121,10 +129,31 @@ class TreeBuilder(HTMLParser):
         self.open[-1].parts.append(data)
 
 
+def text_size(root: Node) -> int:
+    """Characters below an element, without those of elements that never hold article text."""
+    size, left = 0, [root]
+    while left:
+        for part in left.pop().parts:
+            if isinstance(part, str):
+                size += len(part.strip())
+            elif part.tag not in NEVER_AROUND:
+                left.append(part)
+    return size
+
+
 def parse(html: str) -> Node:
+    """The page's tree. A form or marked element with the title or the only article and most of the page's text is no side part."""
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    articles = builder.around["article"]
+    # Several articles can be teasers or comments.
+    chains = builder.around["h1"] + builder.around["main"] + (articles if len(articles) == 1 else [])
+    silent = {id(x): x for chain in chains if not any(x.tag in NEVER_AROUND for x in chain) for x in chain}
+    if silent:
+        total = text_size(builder.root)
+        for node in silent.values():
+            node.silent = 2 * text_size(node) <= total
     return builder.root
 
 
@@ -185,12 +214,17 @@ def places(root: Node, found: list[Block]) -> list[tuple[int, int]]:
 
 
 def main_text(html: str, template: list[int] | None) -> str:
-    """The text of a page without the nodes of its host's template; a page of nothing else is returned whole."""
+    """The text of a page without the nodes of its host's template; a page of nothing else is returned whole.
+
+    A heading that all pages have stays if it stands in the article, right above text of this page.
+    """
     root = parse(html)
     found = blocks(root)
     if template:
         constant = set(template)
-        found = [x for x, (_, node) in zip(found, places(root, found), strict=True) if node not in constant] or found
+        own = [node not in constant for _, node in places(root, found)]
+        heads = [x.in_article and bool(HEADING_PATH.search(x.path)) and below for x, below in zip(found, own[1:] + [False], strict=True)]
+        found = [x for x, varies, head in zip(found, own, heads, strict=True) if varies or head] or found
     inside = [x for x in found if x.in_article]
     if 2 * sum(len(x.text) for x in inside) > sum(len(x.text) for x in found):
         found = inside
