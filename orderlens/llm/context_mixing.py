@@ -4,8 +4,8 @@ A text is coded word by word, a word byte by byte and a byte in the bits of a
 prefix code. Every context (the last bytes of the word, all of it so far, and
 what kind of text it stands in) predicts the next bit from hashed counts over
 the whole training corpus. The predictions are mixed in the logistic domain by
-weights that a gate selects, trained online, and the result is refined by a
-table of how often such predictions came true.
+weights that a gate selects, and the result is refined by a table of how often
+such predictions came true. Both are fitted to every word of the corpus.
 
 The kind of text is the group of the last common word. Common words that follow
 one another form a group, so groups tell languages and styles apart. Nothing
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +33,6 @@ from orderlens.llm.text_buffers import LOWER, Texts, Words, mix, slices, split_w
 #: Contexts: how many bytes back (None: the word so far), whether the group counts, and the binary logarithm of the hash slots.
 CONTEXTS = ((1, True, 16), (2, True, 18), (3, False, 18), (5, False, 19), (None, False, 19), (None, True, 20))
 SEGMENT_SLOTS = 1 << 14
-#: The mixing weights are trained on about this many words, drawn by frequency; the counts cover the whole corpus.
-TUNING_WORDS = 40_000
 #: The most common words are grouped. They are looked for among those that make up this part of a few megabytes of text.
 COMMON_WORDS = 128
 COMMON_SHARE = 1 / 4096
@@ -47,13 +46,15 @@ STOP = 0x20
 LEVELS = (1, 3, 12, 100)
 LIMIT = 12.0
 CELLS = 24
-TURNS, RATE = 3, 0.15
+#: How often the mixing weights are tried on the whole corpus, and how much they are held to the plain mean.
+TURNS, HOLD = 3, 1.0
 
 GROUP_STEP = 0x9E3779B97F4A7C15
 END_HASH = word_hashes(np.array([ord(END)], np.uint8), Words(np.array([0]), np.array([1]), np.array([0, 1])))[0]
 
 COUNTED = T.StructType([
     T.StructField("hash", T.LongType()), T.StructField("group", T.IntegerType()), T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+SUMMED = "place int, value double"
 SEGMENTS = T.StructType([T.StructField("segment", T.IntegerType()), T.StructField("counts", T.BinaryType())])
 SUMS = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -213,6 +214,29 @@ def prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, sizes
 
 
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte is coded in all words of this partition, with the stop after each."""
+    counts = np.zeros(256)
+    for batch in batches:
+        words, times = texts_of(batch.column("word")), batch.column("n").to_numpy()
+        counts += np.bincount(words.data, np.repeat(times, np.diff(words.offsets)), 256)
+        counts[STOP] += times.sum()
+    yield _summands(counts)
+
+
+def _summands(values: np.ndarray) -> pa.RecordBatch:
+    place = np.flatnonzero(values)
+    return pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(values[place])], names=["place", "value"])
+
+
+def _summed(parts: DataFrame, size: int) -> np.ndarray:
+    """The sum of what every partition found, of a fixed size."""
+    found = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    out = np.zeros(size)
+    out[found["place"].to_numpy()] = found["value"].to_numpy()
+    return out
+
+
 class Spelling:
     """The bits of some words with the hash slots of their contexts."""
 
@@ -307,14 +331,9 @@ def _squash(x: np.ndarray) -> np.ndarray:
 class Mixer:
     """Predictions of every context, gated weights and the refinement table."""
 
-    def __init__(self, counts: list[np.ndarray], code: tuple[np.ndarray, np.ndarray]):
+    def __init__(self, code: tuple[np.ndarray, np.ndarray]):
         self.code = code
-        # Predictions in hundredths, and how often the context was seen in the lowest three bits.
-        self.tables = []
-        for table in counts:
-            zeros, ones = table.reshape(-1, 2).T
-            level = np.searchsorted(LEVELS, zeros + ones, "right")
-            self.tables.append((np.rint(100 * self._predicted(zeros, ones)).astype(np.int16) << 3 | level).astype(np.int16))
+        self.tables: list[np.ndarray] = []
         # The gate: how often the two contexts of the whole word were seen, and the longest other one.
         self.gates = (len(LEVELS) + 1) ** 3
         self.weights = np.full((len(CONTEXTS), self.gates), 1 / len(CONTEXTS), np.float32)
@@ -322,6 +341,13 @@ class Mixer:
         self.ones = np.tile(centers, self.gates) * 20
         self.seen = np.full(self.gates * (CELLS + 1), 20.0)
 
+    def keep(self, counts: list[np.ndarray]) -> None:
+        """Keep predictions in hundredths, and how often the context was seen in the lowest three bits."""
+        for table in counts:
+            zeros, ones = table.reshape(-1, 2).T
+            level = np.searchsorted(LEVELS, zeros + ones, "right")
+            self.tables.append((np.rint(100 * self._predicted(zeros, ones)).astype(np.int16) << 3 | level).astype(np.int16))
+
     @staticmethod
     def _predicted(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
         return np.clip(np.log((ones + 0.02) / (zeros + 0.02)), -LIMIT, LIMIT).astype(np.float32)
@@ -346,25 +372,69 @@ class Mixer:
         rates, low = (self.ones / self.seen).astype(np.float32), low + gate * (CELLS + 1)
         return (_squash(x) + rates[low] * (1 - part) + rates[low + 1] * part) / 2
 
-    def tune(self, counts: list[np.ndarray], words: Texts, groups: np.ndarray, times: np.ndarray, turns: int = TURNS, rate: float = RATE) -> None:
-        """Train the weights online, a few hundred words at a time; each word is left out of the counts once."""
-        for turn in range(turns):
-            for row, end, spelling in _in_blocks(words, groups, self.code, 1 << 12):
-                weight = times[row:end].astype(np.float32)[spelling.owner]
-                for at, bit, slots in spelling.bits():
-                    pairs = [table.reshape(-1, 2)[own].T for table, own in zip(counts, slots, strict=True)]
-                    pairs = [(np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)) for zeros, ones in pairs]
-                    found = [self._predicted(*pair) for pair in pairs]
-                    gate = self._gate([np.searchsorted(LEVELS, zeros + ones, "right") for zeros, ones in pairs])
-                    x = self.mixed(found, gate)
-                    wrong = (bit - _squash(x)) * weight[at]
-                    total = np.maximum(np.bincount(gate, weight[at], self.gates), 10)
-                    for weights, own in zip(self.weights, found, strict=True):
-                        weights += (rate / (turn + 1) * np.bincount(gate, wrong * own, self.gates) / total).astype(np.float32)
-                    if turn == turns - 1:
-                        cell = np.rint((x / LIMIT + 1) / 2 * CELLS).astype(np.int64) + gate * (CELLS + 1)
-                        self.ones += np.bincount(cell, weight[at] * bit, len(self.ones))
-                        self.seen += np.bincount(cell, weight[at], len(self.seen))
+    def fit(self, vocabulary: DataFrame, counts: list[np.ndarray]) -> None:
+        """Fit the weights of every gate, and then the refinement table, to all words.
+
+        Each turn tries the weights on the whole vocabulary and takes a Newton
+        step from the best ones so far, or half the last step where that one was
+        too long. Only sums of a fixed size reach the driver.
+        """
+        shared = vocabulary.sparkSession.sparkContext.broadcast(counts)
+        n, cells = len(CONTEXTS), CELLS + 1
+        sizes = np.array([1, n, n * n, cells, cells]) * self.gates
+        prior = self.ones.reshape(-1, cells), self.seen.reshape(-1, cells)
+        tried = self.weights.T.astype(np.float64)
+        best, least = tried.copy(), np.full(self.gates, np.inf)
+        ones, seen = (own.copy() for own in prior)
+        step = np.zeros_like(tried)
+        for _ in range(TURNS):
+            self.weights = tried.T.astype(np.float32)
+            sums = _summed(vocabulary.mapInArrow(_try_weights(self, shared), SUMMED), sizes.sum())
+            loss, slope, bend, came_true, came = np.split(sums, np.cumsum(sizes)[:-1])
+            away = tried - 1 / n
+            loss = loss + HOLD / 2 * (away ** 2).sum(axis=1)
+            better = loss < least
+            best[better], least[better] = tried[better], loss[better]
+            ones[better] = (prior[0] + came_true.reshape(-1, cells))[better]
+            seen[better] = (prior[1] + came.reshape(-1, cells))[better]
+            bend = bend.reshape(n, n, -1).transpose(2, 0, 1) + HOLD * np.eye(n)
+            newton = np.linalg.solve(bend, (slope.reshape(n, -1).T - HOLD * away)[:, :, None])[:, :, 0]
+            step = np.where(better[:, None], newton, step / 2)
+            # Rounded, so that the order in which tasks are summed up does not matter.
+            tried = np.round(best + step, 4)
+        shared.destroy()
+        self.weights, self.ones, self.seen = best.T.astype(np.float32), np.round(ones.ravel(), 3), np.round(seen.ravel(), 3)
+
+    def sums(self, counts: list[np.ndarray], words: Texts, groups: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """By gate: the loss of the weights, its slope and bend, and how often predictions of every size came true.
+
+        Each word is left out of the counts once.
+        """
+        n = len(CONTEXTS)
+        loss, slope, bend = np.zeros(self.gates), np.zeros((n, self.gates)), np.zeros((n, n, self.gates))
+        came_true, came = np.zeros(len(self.ones)), np.zeros(len(self.seen))
+        for row, end, spelling in _in_blocks(words, groups, self.code):
+            weight = times[row:end].astype(np.float64)[spelling.owner]
+            for at, bit, slots in spelling.bits():
+                pairs = [table.reshape(-1, 2)[own].T for table, own in zip(counts, slots, strict=True)]
+                pairs = [(np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)) for zeros, ones in pairs]
+                found = [self._predicted(*pair) for pair in pairs]
+                gate = self._gate([np.searchsorted(LEVELS, zeros + ones, "right") for zeros, ones in pairs[-3:]])
+                x, mass = self.mixed(found, gate), weight[at]
+                one = _squash(x)
+                loss += np.bincount(gate, mass * np.logaddexp(0, np.where(bit > 0, -x, x)), self.gates)
+                wrong, spread = mass * (bit - one), mass * one * (1 - one)
+                for k, own in enumerate(found):
+                    slope[k] += np.bincount(gate, wrong * own, self.gates)
+                    part = spread * own
+                    for j in range(k + 1):
+                        bend[k, j] += np.bincount(gate, part * found[j], self.gates)
+                cell = np.rint((x / LIMIT + 1) / 2 * CELLS).astype(np.int64) + gate * (CELLS + 1)
+                came_true += np.bincount(cell, mass * bit, len(came_true))
+                came += np.bincount(cell, mass, len(came))
+        for k in range(n):
+            bend[:k, k] = bend[k, :k]
+        return np.concatenate([loss, slope.ravel(), bend.ravel(), came_true, came])
 
     def log10_probability(self, words: Texts, groups: np.ndarray) -> np.ndarray:
         out = np.zeros(len(words))
@@ -380,6 +450,17 @@ class Mixer:
         return out
 
 
+def _try_weights(mixer: Mixer, counts: Broadcast):
+    def try_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1)
+        for batch in batches:
+            batch = batch.sort_by("word")
+            total = total + mixer.sums(counts.value, texts_of(batch.column("word")), batch.column("group").to_numpy(), batch.column("n").to_numpy())
+        yield _summands(total)
+
+    return try_weights
+
+
 @dataclass
 class LanguageModel:
     """Token counts of the training corpus and what was learned from them."""
@@ -392,11 +473,11 @@ class LanguageModel:
     frequent: pa.Table
 
 
-def train(docs: DataFrame, tuning_words: int = TUNING_WORDS) -> LanguageModel:
+def train(docs: DataFrame) -> LanguageModel:
     """Learn from every text of ``docs``; null texts count as empty ones.
 
-    All counts, and the groups of common words, cover the whole corpus. Only the
-    mixing weights are fitted on a sample, of the given size.
+    Counts, groups of common words, the prefix code and the mixing weights all
+    come from the whole corpus.
     """
     docs = docs.select("text")
     groups = word_groups(docs)
@@ -404,11 +485,7 @@ def train(docs: DataFrame, tuning_words: int = TUNING_WORDS) -> LanguageModel:
     counts = checkpointed(vocabulary.groupBy("hash").agg(F.sum("n").alias("count")))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
 
-    share = F.col("n") * tuning_words / F.lit(max(n_tokens, 1))
-    drawn = vocabulary.where(F.pmod(F.xxhash64("hash", "group"), F.lit(1 << 30)) < share * (1 << 30)).select(
-        "word", "group", F.xxhash64("word", "group").alias("place"), F.greatest(share, F.lit(1.0)).alias("times")).toArrow().sort_by("place")
-    words = texts_of(drawn["word"])
-    code = prefix_code(np.bincount(np.append(words.data, np.full(len(words), STOP, np.uint8)), minlength=256))
+    code = prefix_code(_summed(vocabulary.mapInArrow(_count_bytes, SUMMED), 256))
     # Each task sends whole tables, so a few partitions are counted together.
     fewer = max(1, vocabulary.rdd.getNumPartitions() // 4)
     segments = vocabulary.coalesce(fewer).mapInArrow(_count_bits(code), SEGMENTS).repartition("segment").mapInArrow(_add_up, SEGMENTS).toArrow()
@@ -416,8 +493,9 @@ def train(docs: DataFrame, tuning_words: int = TUNING_WORDS) -> LanguageModel:
     for segment, part in zip(segments["segment"].to_pylist(), segments["counts"], strict=True):
         flat[2 * segment * SEGMENT_SLOTS:2 * (segment + 1) * SEGMENT_SLOTS] = np.frombuffer(part.as_py(), np.float32)
     tables = np.split(flat, np.cumsum([2 << size for _, _, size in CONTEXTS])[:-1])
-    mixer = Mixer(tables, code)
-    mixer.tune(tables, words, drawn["group"].to_numpy(), drawn["times"].to_numpy())
+    mixer = Mixer(code)
+    mixer.fit(vocabulary, tables)
+    mixer.keep(tables)
 
     often = counts.where(F.col("count") >= F.lit(n_tokens * FREQUENT_SHARE))
     frequent = vocabulary.join(F.broadcast(often), "hash").select("hash", "group", "word", "count").toArrow()

@@ -83,6 +83,10 @@ def test_text_scores(docs, texts):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert math.isclose(row.base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), rel_tol=1e-9)
         assert row.score < 0
+    # The mixing weights and the refinement table were fitted to every bit of every token.
+    sizes, mixer = model.mixer.code[1], model.mixer
+    bits = sum(n * int(sizes[[*w.encode(), context_mixing.STOP]].sum()) for w, n in counts.items())
+    assert math.isclose(mixer.seen.sum() - 20 * len(mixer.seen), bits, rel_tol=1e-6)
 
 
 def linked_documents(texts, percent):
