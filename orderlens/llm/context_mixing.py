@@ -40,6 +40,10 @@ GROUPS = 6
 #: Words that make up at least this part of the corpus are counted by every task itself; there can be no more than its inverse.
 FREQUENT_SHARE = 1 / (1 << 21)
 SLICE_BYTES = 3 << 20
+#: Letters further back in a word are coded for each word of its own.
+LAST_SHARED = 254
+#: Words that begin alike stand together in this order, so they are coded faster.
+IN_ORDER = [("group", "ascending"), ("word", "ascending")]
 
 END = "\n"
 STOP = 0x20
@@ -238,33 +242,49 @@ def _summed(parts: DataFrame, size: int) -> np.ndarray:
 
 
 class Spelling:
-    """The bits of some words with the hash slots of their contexts."""
+    """The bits of some words with the hash slots of their contexts.
+
+    Nothing but the group and the word so far tells the contexts of a letter, so
+    the letters that a word begins with like the word before it are coded once
+    for both. That saves most where words come in order; the sums over words are
+    the same in any order.
+    """
 
     def __init__(self, words: Texts, groups: np.ndarray, code: tuple[np.ndarray, np.ndarray]):
         sizes = np.diff(words.offsets) + 1
         ends = np.cumsum(sizes)
         starts = ends - sizes
-        self.data = np.full(int(sizes.sum()), STOP, np.uint8)
-        inside = np.ones(len(self.data), dtype=bool)
+        data = np.full(int(sizes.sum()), STOP, np.uint8)
+        inside = np.ones(len(data), dtype=bool)
         inside[ends - 1] = False
-        self.data[inside] = words.data
+        data[inside] = words.data
         self.owner = np.repeat(np.arange(len(sizes)), sizes)
         self.code = code
         begin = starts[self.owner]
-        place = np.arange(len(self.data)) - begin
-        group = groups.astype(np.uint64)[self.owner]
-        recent = {0: np.zeros(len(self.data), np.uint64)}
-        for back in range(1, 6):
-            before = np.zeros(len(self.data), np.uint64)
-            before[back:] = self.data[:-back]
-            before[place < back] = 0
-            recent[back] = recent[back - 1] | before << np.uint64(8 * back)
+        place = np.arange(len(data)) - begin
         # All bytes of the word so far: a sum of one hash per byte and place.
-        steps = mix(self.data.astype(np.uint64) + (place.astype(np.uint64) + np.uint64(1) << np.uint64(8)))
+        steps = mix(data.astype(np.uint64) + (place.astype(np.uint64) + np.uint64(1) << np.uint64(8)))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(steps, dtype=np.uint64)])
-        recent[None] = sums[:-1] - sums[begin]
+
+        # Place by place, a letter that is not new is the one before it.
+        new = _new_letters(data, sizes, groups, begin, place)
+        order = np.argsort(np.minimum(place, LAST_SHARED + 1).astype(np.uint8), kind="stable")
+        new = new[order]
+        self.letter = np.empty(len(data), np.int64)
+        self.letter[order] = np.cumsum(new) - 1
+        at = order[new]
+        self.data, place = data[at], place[at]
+        group = groups.astype(np.uint64)[self.owner[at]]
+        recent = {0: np.zeros(len(at), np.uint64), None: sums[at] - sums[begin[at]]}
+        for back in range(1, 6):
+            before = np.where(place < back, 0, data[np.maximum(at - back, 0)]).astype(np.uint64)
+            recent[back] = recent[back - 1] | before << np.uint64(8 * back)
         self.contexts = [mix(recent[back] + (group + np.uint64(k + 1)) * np.uint64(GROUP_STEP) if grouped else recent[back] + np.uint64(k)) for k, (back, grouped, _) in enumerate(CONTEXTS)]
 
+    def times(self, times: np.ndarray) -> np.ndarray:
+        """How often each letter is coded, from how often each word is."""
+        return np.bincount(self.letter, times[self.owner], len(self.data))
+
     def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """Bit by bit of the code: the bytes that have one, the bit, and its slot in every table."""
         codes, sizes = self.code[0][self.data], self.code[1][self.data]
@@ -282,6 +302,15 @@ class Spelling:
             at, codes, sizes = at[more], codes[more], sizes[more]
 
 
+def _new_letters(data: np.ndarray, sizes: np.ndarray, groups: np.ndarray, begin: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Where a word no longer begins like the word before it, or belongs to another group."""
+    before = np.concatenate([[0], np.where(groups[1:] == groups[:-1], sizes[:-1], 0)])[:len(sizes)]
+    before = np.repeat(before, sizes)
+    differs = np.cumsum((place >= before) | (data != data[np.arange(len(data)) - before]))
+    until = np.concatenate([[0], differs])[begin]
+    return (differs > until) | (place > LAST_SHARED)
+
+
 def _in_blocks(words: Texts, groups: np.ndarray, code, size: int = 1 << 17) -> Iterator[tuple[int, int, Spelling]]:
     row = 0
     while row < len(words):
@@ -297,12 +326,10 @@ def _count_bits(code):
         counts = [np.zeros(2 << size, np.float32) for _, _, size in CONTEXTS]
         seen = False
         for batch in batches:
-            # Words in order share the slots of their first letters while these are in the cache.
-            batch = batch.sort_by("word")
-            times = batch.column("n").to_numpy(zero_copy_only=False).astype(np.float32)
+            times = batch.column("n").to_numpy()
             for row, end, spelling in _in_blocks(texts_of(batch.column("word")), batch.column("group").to_numpy(), code):
                 seen = True
-                weight = times[row:end][spelling.owner]
+                weight = spelling.times(times[row:end]).astype(np.float32)
                 for at, bit, slots in spelling.bits():
                     for table, own in zip(counts, slots, strict=True):
                         np.add.at(table, 2 * own + bit.astype(np.int64), weight[at])
@@ -379,7 +406,7 @@ class Mixer:
         step from the best ones so far, or half the last step where that one was
         too long. Only sums of a fixed size reach the driver.
         """
-        shared = vocabulary.sparkSession.sparkContext.broadcast(counts)
+        shared = vocabulary.sparkSession.sparkContext.broadcast([self._left_out(table) for table in counts])
         n, cells = len(CONTEXTS), CELLS + 1
         sizes = np.array([1, n, n * n, cells, cells]) * self.gates
         prior = self.ones.reshape(-1, cells), self.seen.reshape(-1, cells)
@@ -405,7 +432,14 @@ class Mixer:
         shared.destroy()
         self.weights, self.ones, self.seen = best.T.astype(np.float32), np.round(ones.ravel(), 3), np.round(seen.ravel(), 3)
 
-    def sums(self, counts: list[np.ndarray], words: Texts, groups: np.ndarray, times: np.ndarray) -> np.ndarray:
+    def _left_out(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each slot predicts for a zero and for a one that is left out of its counts once, and how often it was seen."""
+        (zeros, ones), (fewer_zeros, fewer_ones) = table.reshape(-1, 2).T, np.maximum(table - 1, 0).reshape(-1, 2).T
+        predicted = np.stack([self._predicted(fewer_zeros, ones), self._predicted(zeros, fewer_ones)], axis=1)
+        level = np.searchsorted(LEVELS, np.stack([fewer_zeros + ones, zeros + fewer_ones], axis=1), "right")
+        return predicted.ravel(), level.astype(np.uint8).ravel()
+
+    def sums(self, left_out: list[tuple[np.ndarray, np.ndarray]], words: Texts, groups: np.ndarray, times: np.ndarray) -> np.ndarray:
         """By gate: the loss of the weights, its slope and bend, and how often predictions of every size came true.
 
         Each word is left out of the counts once.
@@ -414,21 +448,25 @@ class Mixer:
         loss, slope, bend = np.zeros(self.gates), np.zeros((n, self.gates)), np.zeros((n, n, self.gates))
         came_true, came = np.zeros(len(self.ones)), np.zeros(len(self.seen))
         for row, end, spelling in _in_blocks(words, groups, self.code):
-            weight = times[row:end].astype(np.float64)[spelling.owner]
+            weight = spelling.times(times[row:end])
             for at, bit, slots in spelling.bits():
-                pairs = [table.reshape(-1, 2)[own].T for table, own in zip(counts, slots, strict=True)]
-                pairs = [(np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)) for zeros, ones in pairs]
-                found = [self._predicted(*pair) for pair in pairs]
-                gate = self._gate([np.searchsorted(LEVELS, zeros + ones, "right") for zeros, ones in pairs[-3:]])
-                x, mass = self.mixed(found, gate), weight[at]
+                slots = [2 * own + bit.astype(np.int64) for own in slots]
+                gate = self._gate([level[own] for (_, level), own in zip(left_out[-3:], slots[-3:], strict=True)])
+                # Bits of one gate stand together, so that runs are summed up.
+                order = np.argsort(gate.astype(np.min_scalar_type(self.gates)), kind="stable")
+                gate, bit, mass = gate[order], bit[order], weight[at[order]]
+                found = [predicted[own[order]] for (predicted, _), own in zip(left_out, slots, strict=True)]
+                runs = np.flatnonzero(np.diff(gate, prepend=-1))
+                there = gate[runs]
+                x = self.mixed(found, gate)
                 one = _squash(x)
-                loss += np.bincount(gate, mass * np.logaddexp(0, np.where(bit > 0, -x, x)), self.gates)
+                loss[there] += np.add.reduceat(mass * np.logaddexp(0, np.where(bit > 0, -x, x)), runs)
                 wrong, spread = mass * (bit - one), mass * one * (1 - one)
                 for k, own in enumerate(found):
-                    slope[k] += np.bincount(gate, wrong * own, self.gates)
+                    slope[k, there] += np.add.reduceat(wrong * own, runs)
                     part = spread * own
                     for j in range(k + 1):
-                        bend[k, j] += np.bincount(gate, part * found[j], self.gates)
+                        bend[k, j, there] += np.add.reduceat(part * found[j], runs)
                 cell = np.rint((x / LIMIT + 1) / 2 * CELLS).astype(np.int64) + gate * (CELLS + 1)
                 came_true += np.bincount(cell, mass * bit, len(came_true))
                 came += np.bincount(cell, mass, len(came))
@@ -446,16 +484,15 @@ class Mixer:
                 x = self.mixed([(own >> 3) * np.float32(0.01) for own in packed], gate)
                 one = np.clip(self.refined(x, gate), 1e-6, 1 - 1e-6)
                 logs[at] += np.log10(np.where(bit > 0, one, 1 - one))
-            out[row:end] = np.bincount(spelling.owner, logs, end - row)
+            out[row:end] = np.bincount(spelling.owner, logs[spelling.letter], end - row)
         return out
 
 
-def _try_weights(mixer: Mixer, counts: Broadcast):
+def _try_weights(mixer: Mixer, left_out: Broadcast):
     def try_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1)
         for batch in batches:
-            batch = batch.sort_by("word")
-            total = total + mixer.sums(counts.value, texts_of(batch.column("word")), batch.column("group").to_numpy(), batch.column("n").to_numpy())
+            total = total + mixer.sums(left_out.value, texts_of(batch.column("word")), batch.column("group").to_numpy(), batch.column("n").to_numpy())
         yield _summands(total)
 
     return try_weights
@@ -481,7 +518,8 @@ def train(docs: DataFrame) -> LanguageModel:
     """
     docs = docs.select("text")
     groups = word_groups(docs)
-    vocabulary = checkpointed(docs.mapInArrow(_count(groups), COUNTED).groupBy("hash", "group", "word").agg(F.sum("n").alias("n")))
+    vocabulary = docs.mapInArrow(_count(groups), COUNTED).groupBy("hash", "group", "word").agg(F.sum("n").alias("n"))
+    vocabulary = checkpointed(vocabulary.sortWithinPartitions(*(name for name, _ in IN_ORDER)))
     counts = checkpointed(vocabulary.groupBy("hash").agg(F.sum("n").alias("count")))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
 
@@ -498,7 +536,7 @@ def train(docs: DataFrame) -> LanguageModel:
     mixer.keep(tables)
 
     often = counts.where(F.col("count") >= F.lit(n_tokens * FREQUENT_SHARE))
-    frequent = vocabulary.join(F.broadcast(often), "hash").select("hash", "group", "word", "count").toArrow()
+    frequent = vocabulary.join(F.broadcast(often), "hash").select("hash", "group", "word", "count").toArrow().sort_by(IN_ORDER)
     keys = _pair_keys(frequent["hash"].to_numpy().view(np.uint64), frequent["group"].to_numpy())
     scores = mixer.log10_probability(texts_of(frequent["word"]), frequent["group"].to_numpy())
     frequent = pa.table({"key": keys, "count": frequent["count"], "score": scores}).sort_by("key")
@@ -542,11 +580,12 @@ def _code(mixer: Mixer):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_word = pc.is_valid(batch.column("times"))
-            sums, words = batch.filter(pc.invert(is_word)), batch.filter(is_word)
+            sums, words = batch.filter(pc.invert(is_word)), batch.filter(is_word).sort_by(IN_ORDER)
             yield pa.RecordBatch.from_arrays([sums.column("row"), *sums.column("sums").flatten()], names=CODED.names)
             group = words.column("group").to_numpy()
-            _, example, number = np.unique(_pair_keys(words.column("hash").to_numpy().view(np.uint64), group), return_index=True, return_inverse=True)
-            scores = mixer.log10_probability(texts_of(words.column("word").take(pa.array(example))), group[example])[number]
+            keys = _pair_keys(words.column("hash").to_numpy().view(np.uint64), group)
+            other = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+            scores = mixer.log10_probability(texts_of(words.column("word").filter(pa.array(other))), group[other])[np.cumsum(other) - 1]
             times, count = words.column("times").to_numpy(), pc.fill_null(words.column("count"), 0).to_numpy()
             none = np.zeros(len(words), np.int64)
             yield pa.RecordBatch.from_arrays([

@@ -12,6 +12,7 @@ from collections import Counter
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from orderlens.llm import (
     secret_scan,
     source_mixture,
 )
+from orderlens.llm.text_buffers import texts_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, bucket string, n_words string"
@@ -89,6 +91,38 @@ def test_text_scores(docs, texts):
     assert math.isclose(mixer.seen.sum() - 20 * len(mixer.seen), bits, rel_tol=1e-6)
 
 
+def test_common_beginnings_are_coded_once():
+    rng = random.Random(7)
+    long = "".join(rng.choices("abé", k=400))
+    words = sorted({(rng.randrange(3), "".join(rng.choices("abé", k=rng.randint(1, 7)))) for _ in range(500)} | {(1, long), (1, long + "a")}, key=lambda x: (x[0], x[1].encode()))
+    times = np.array([rng.randint(1, 9) for _ in words])
+    code = context_mixing.prefix_code(np.bincount(np.frombuffer("".join(w for _, w in words).encode(), np.uint8), minlength=256))
+
+    def spelled(rows):
+        return texts_of(pa.array([words[k][1] for k in rows])), np.array([words[k][0] for k in rows])
+
+    letters = Counter()
+    for (group, word), n in zip(words, times, strict=True):
+        coded = word.encode() + b" "
+        for k in range(len(coded)):
+            # Far from its start, a word is coded on its own.
+            letters[group, coded[:k + 1], word if k > context_mixing.LAST_SHARED else None] += n
+    spelling = context_mixing.Spelling(*spelled(range(len(words))), code)
+    assert len(spelling.data) == len(letters)
+    assert sorted(spelling.times(times)) == sorted(letters.values())
+
+    # Neither what is learned nor a score depends on which words stand together.
+    counts = [np.random.default_rng(size).integers(0, 200, 2 << size).astype(np.float32) for _, _, size in context_mixing.CONTEXTS]
+    mixer = context_mixing.Mixer(code)
+    mixer.keep(counts)
+    left_out = [mixer._left_out(table) for table in counts]
+    together = mixer.sums(left_out, *spelled(range(len(words))), times)
+    scores = mixer.log10_probability(*spelled(range(len(words))))
+    alone = sum(mixer.sums(left_out, *spelled([k]), times[[k]]) for k in range(len(words)))
+    assert np.allclose(together, alone, rtol=1e-6, atol=1e-6)
+    assert np.allclose(scores, [mixer.log10_probability(*spelled([k]))[0] for k in range(len(words))], rtol=1e-9)
+
+
 def linked_documents(texts, percent):
     """(set size, least document reachable, kept) of each text, from all pairs."""
     def shingles(text):
